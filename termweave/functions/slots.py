@@ -1,0 +1,42 @@
+"""Tag rows with the slot their file belongs to."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from termweave.catalogue import Slot
+
+
+def slot_of_path(path: Column, slots: Iterable[Slot]) -> Column:
+    """Name of the slot whose pattern the path contains (case-sensitive), else null."""
+    expr = None
+    for slot in slots:
+        cond = path.contains(slot.pattern)
+        expr = F.when(cond, F.lit(slot.name)) if expr is None else expr.when(cond, F.lit(slot.name))
+    return expr
+
+
+def any_slot(path: Column, slots: Iterable[Slot]) -> Column:
+    """True when the path contains any slot pattern.
+
+    A disjunction of ``contains`` tests is pushed to Parquet as string filters,
+    so files that belong to no slot can be skipped at the scan.
+    """
+    cond = None
+    for slot in slots:
+        test = path.contains(slot.pattern)
+        cond = test if cond is None else cond | test
+    return cond
+
+
+def slot_attribute(slot: Column, slots: Iterable[Slot], attribute: str) -> Column:
+    """Look up a static attribute of the slot named in ``slot``."""
+    expr = None
+    for s in slots:
+        value = getattr(s, attribute)
+        cond = slot == F.lit(s.name)
+        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
+    return expr

@@ -1,0 +1,6 @@
+"""Streaming entry points.
+
+Releases are published as complete snapshots, and a run reads one snapshot
+pair once, so every job in this library is a batch job.  There is no
+incremental or event-time processing to offer here.
+"""
