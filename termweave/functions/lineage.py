@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
 def checkpoint_dir(df: DataFrame) -> str | None:
-    """The session's reliable checkpoint folder, from ``spark.checkpoint.dir``."""
+    """The session's shared checkpoint folder, from ``spark.checkpoint.dir``."""
     sc = df.sparkSession.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -21,18 +24,19 @@ def checkpoint_dir(df: DataFrame) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a checkpoint folder the rows are written there (they survive the
-    loss of executors); without one they are persisted to memory and disk,
-    which is safe for the deterministic results this library materializes.
-    The rows are cached while the checkpoint is written so that the plan runs
-    only once.
+    With a shared checkpoint folder the rows are written there as a Parquet
+    table and read back: the result survives the loss of executors, and the
+    planner sees its real size when it decides whether a join side is small
+    enough to broadcast.  Without one the rows are persisted to memory and
+    disk, which is safe for the deterministic results this library
+    materializes.
     """
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    if checkpoint_dir(df) is None:
-        return df
-    saved = df.checkpoint(eager=True)
-    df.unpersist()
-    return saved
+    folder = checkpoint_dir(df)
+    if folder is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = os.path.join(folder, f"termweave-{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -33,7 +33,8 @@ def with_position(df: DataFrame, order_col: str, position_col: str = "rank") ->
             (F.col("_tw_row") - F.shiftleft(F.shiftright("_tw_row", _LOCAL_BITS), _LOCAL_BITS)).alias(
                 "_tw_local"
             ),
-        ).drop("_tw_row")
+        ).drop("_tw_row"),
+        "positions",
     )
     # One row per partition: a global window over it is bounded by the
     # partition count, and so is the broadcast of the offsets.

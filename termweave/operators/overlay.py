@@ -17,18 +17,16 @@ def overlay_entity(df: DataFrame, entity: str) -> DataFrame:
     active one revives an inactive base row.  A base row with a null id is
     removed too; extension rows, and slots without a pair, are untouched.
 
-    One anti-join on ``(slot, id)``: the extension ids are re-tagged with the
-    base slot name, so rows of every other slot can never match.  The ids are
-    de-duplicated before the shuffle.
+    Only the base slot goes through the anti-join, against the distinct
+    extension ids (pre-aggregated before the shuffle, or broadcast when
+    adaptive execution measures them small).  Consumers that do not read the
+    base slot never run the join, since the slot tags are literals.
     """
     ext_slot, base_slot = catalogue.OVERLAY_PAIRS[entity]
-    ext_ids = (
-        df.where((F.col("slot") == ext_slot) & F.col("id").isNotNull())
-        .select(F.lit(base_slot).alias("slot"), "id")
-        .distinct()
-    )
-    is_base = F.col("slot") == base_slot
-    return df.where(~(is_base & F.col("id").isNull())).join(ext_ids, ["slot", "id"], "left_anti")
+    slot = F.col("slot")
+    ext_ids = df.where((slot == ext_slot) & F.col("id").isNotNull()).select("id").distinct()
+    base = df.where((slot == base_slot) & F.col("id").isNotNull()).join(ext_ids, "id", "left_anti")
+    return df.where(slot != base_slot).unionByName(base.select(df.columns))
 
 
 def overlay(release: Release) -> Release:

@@ -4,8 +4,9 @@ All restrictions are equi-joins against a de-duplicated key set, so the key
 set can be broadcast when adaptive execution measures it small, and a
 skewed key on the large side can be split by the adaptive skew-join rule.
 
-A scope may carry extra key columns (for example ``request_id`` when many
-subset requests run together); every restricted row then carries them too.
+A scope holds each key at most once (scopes are sets of concept ids).  It
+may carry extra key columns (for example ``request_id`` when many subset
+requests run together); every restricted row then carries them too.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def restrict_texts(
     inactive or unknown concepts stay.  With ``keys`` every text is paired
     with each scope key it belongs to; unrestricted rows are not allowed then.
     """
-    ids = scope.select(*keys, "conceptId").distinct()
+    ids = scope.select(*keys, "conceptId")
     if restrict_norwegian:
         if keys:
             return texts.join(ids, "conceptId", "inner")
@@ -87,7 +88,7 @@ def restrict_relationships(edges: DataFrame, scope: DataFrame, keys: Sequence[st
     source is in a keyed scope are stacked with edges whose destination is in
     it but whose source is not, so each edge appears once per key.
     """
-    ids = scope.select(*keys, "conceptId").distinct()
+    ids = scope.select(*keys, "conceptId")
     if not keys:
         src = ids.select(F.col("conceptId").alias("sourceId"), F.lit(True).alias("_tw_src"))
         dst = ids.select(F.col("conceptId").alias("destinationId"), F.lit(True).alias("_tw_dst"))

@@ -80,7 +80,7 @@ def ranked(scope: DataFrame) -> DataFrame:
     The result is materialized, since it feeds the limit and every
     restriction join of a run.
     """
-    return materialize(with_position(scope.select("conceptId"), "conceptId", "rank"))
+    return materialize(with_position(scope.select("conceptId"), "conceptId", "rank"), "scope")
 
 
 def apply_limit(ranked_ids: DataFrame, limit: int | None) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 import os
 import re
-from functools import reduce
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from termweave import catalogue
 from termweave.functions.codes import Rewrites
 from termweave.sources.manifest import slot_matches
-from termweave.sources.release import Release, finish
+from termweave.sources.release import Release, finish, stack_slots, tag_slot
 
 log = logging.getLogger(__name__)
 
@@ -97,13 +96,12 @@ def read_slot(spark: SparkSession, path: str, slot: str) -> DataFrame:
         strict_long(name, slot).alias(name) if name == "active" else F.col(name).cast("string").alias(name)
         for name in catalogue.columns_of(entity)
     ]
-    return raw.select(F.lit(slot).alias("slot"), *cols)
+    return tag_slot(raw.select(*cols), catalogue.SLOT_BY_NAME[slot])
 
 
 def scan_entity(spark: SparkSession, manifest: dict[str, str], entity: str) -> DataFrame:
     """All slot files of one entity, stacked, undecoded."""
-    parts = [read_slot(spark, manifest[s.name], s.name) for s in catalogue.slots_of(entity)]
-    return reduce(DataFrame.unionByName, parts)
+    return stack_slots([read_slot(spark, manifest[s.name], s.name) for s in catalogue.slots_of(entity)])
 
 
 def load_release_files(

@@ -15,26 +15,25 @@ from pyspark.sql import functions as F
 
 from termweave import catalogue
 from termweave.functions.codes import Rewrites
-from termweave.functions.slots import any_slot, slot_of_path
-from termweave.sources.release import Release, finish
+from termweave.sources.release import Release, finish, stack_slots, tag_slot
 
 
 def read_landed_entity(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """Rows of ``entity``'s slots from one landed table, typed, with ``slot``.
+    """Rows of ``entity``'s slots from one landed table, typed and tagged.
 
-    The slot test is pushed to the Parquet scan, and only the columns the
-    job uses are read.
+    One branch per slot: its ``source_file`` test is pushed to the Parquet
+    scan (row groups of other files are skipped by dictionary filtering),
+    only the columns the job uses are read, and the slot's attributes are
+    literals the optimizer can fold.
     """
-    slots = catalogue.slots_of(entity)
     schema = catalogue.schema_of(entity)
-    source = F.col("source_file")
-    return (
-        spark.read.parquet(path)
-        .where(any_slot(source, slots))
-        .select(
-            slot_of_path(source, slots).alias("slot"),
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
-        )
+    table = spark.read.parquet(path)
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return stack_slots(
+        [
+            tag_slot(table.where(F.col("source_file").contains(slot.pattern)).select(*cols), slot)
+            for slot in catalogue.slots_of(entity)
+        ]
     )
 
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave import catalogue
 from termweave.functions.codes import Rewrites, apply_rewrites
-from termweave.functions.slots import slot_attribute
 
 
 @dataclass(frozen=True)
@@ -49,21 +49,29 @@ _FIELD = {
 }
 
 
-def add_slot_attributes(df: DataFrame, entity: str) -> DataFrame:
-    """Add the static attributes of each row's slot as columns."""
-    slots = catalogue.slots_of(entity)
-    slot = F.col("slot")
-    cols = {"package": slot_attribute(slot, slots, "package")}
-    if entity in (catalogue.DESCRIPTION, catalogue.DEFINITION, catalogue.LANGUAGE):
-        cols["lang"] = slot_attribute(slot, slots, "lang")
-        cols["grp"] = slot_attribute(slot, slots, "group")
-    if entity == catalogue.LANGUAGE:
-        cols["dialect"] = slot_attribute(slot, slots, "dialect").cast("string")
-        cols["is_gp"] = slot_attribute(slot, slots, "is_gp")
-    return df.withColumns(cols)
+def tag_slot(df: DataFrame, slot: catalogue.Slot) -> DataFrame:
+    """Add ``slot`` and its static attributes to the rows of one slot, as literals.
+
+    Literal tags let the optimizer fold filters such as ``slot = 'x'`` or
+    ``lang = 'no'``: a stacked table then only scans, overlays and joins the
+    slots a consumer actually uses.
+    """
+    cols = {"slot": F.lit(slot.name), "package": F.lit(slot.package)}
+    if slot.entity in (catalogue.DESCRIPTION, catalogue.DEFINITION, catalogue.LANGUAGE):
+        cols["lang"] = F.lit(slot.lang)
+        cols["grp"] = F.lit(slot.group)
+    if slot.entity == catalogue.LANGUAGE:
+        cols["dialect"] = F.lit(slot.dialect).cast("string")
+        cols["is_gp"] = F.lit(slot.is_gp)
+    tagged = df.withColumns(cols)
+    return tagged.select(*cols, *[c for c in df.columns if c not in cols])
+
+
+def stack_slots(parts: list[DataFrame]) -> DataFrame:
+    """Stack the tagged rows of several slots of one entity."""
+    return reduce(DataFrame.unionByName, parts)
 
 
 def finish(df: DataFrame, entity: str, rewrites: Rewrites | None) -> DataFrame:
-    """Decode (or apply caller rewrites) and tag slot attributes."""
-    df = apply_rewrites(df, entity, rewrites)
-    return add_slot_attributes(df, entity)
+    """Decode codes (or apply caller rewrites) on the stacked slots."""
+    return apply_rewrites(df, entity, rewrites)
