@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.lineage import materialize
-from termweave.functions.ranking import with_position
 
 NORWEGIAN_DESCRIPTIONS = "description_no_no"
 
@@ -74,15 +72,6 @@ def filter_ids(scope: DataFrame, ids: Sequence[str] | DataFrame | None) -> DataF
     return scope.where(F.col("conceptId").isin(list(dict.fromkeys(ids))))
 
 
-def ranked(scope: DataFrame) -> DataFrame:
-    """``conceptId`` and ``rank``: 1-based position in ascending string order.
-
-    The result is materialized, since it feeds the limit and every
-    restriction join of a run.
-    """
-    return materialize(with_position(scope.select("conceptId"), "conceptId", "rank"), "scope")
-
-
 def apply_limit(ranked_ids: DataFrame, limit: int | None) -> DataFrame:
     """Limit ranked ids: ``n > 0`` keeps the first n, ``n < 0`` drops the last -n.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,9 @@ from termweave.operators.scope import (
     coverage_counts,
     described_concepts,
     filter_ids,
-    ranked,
 )
+from termweave.functions.lineage import materialize
+from termweave.functions.ranking import with_position
 from termweave.sources.release import Release
 
 ENGLISH_GROUPS = ("en_no", "en_int")
@@ -38,8 +39,10 @@ class Prepared:
 
     ``active`` holds the active overlaid rows of every slot, unrestricted;
     ``restricted`` the same rows after the scope restriction (concept slots
-    are not restricted).  ``ids`` holds ``conceptId`` and ``rank`` of the
-    final scope, after id filter and limit.
+    are not restricted).  ``scope_ids`` is the final scope (after id filter
+    and limit) as a materialized table of ``conceptId``; ``ids`` adds each
+    id's ``rank`` in string order, computed only when asked for unless a
+    limit needed it already.
     """
 
     active: Release
@@ -47,9 +50,17 @@ class Prepared:
     active_ids: DataFrame
     described_ids: DataFrame
     scope: DataFrame
-    ids: DataFrame
+    scope_ids: DataFrame
+    ranked_ids: DataFrame | None
     restricts_norwegian: bool
 
+    @cached_property
+    def ids(self) -> DataFrame:
+        """``conceptId`` and ``rank`` (1-based, ascending string order) of the final scope."""
+        if self.ranked_ids is not None:
+            return self.ranked_ids
+        return with_position(self.scope_ids.select("conceptId"), "conceptId", "rank")
+
     def coverage(self) -> DataFrame:
         """Sizes of the active set, the described set and the scope (before filter and limit)."""
         return coverage_counts(self.active_ids, self.described_ids)
@@ -108,28 +119,46 @@ def prepare_release(
     described_ids = described_concepts(active.descriptions)
     scope = concept_scope(described_ids, active_ids)
     has_filter = id_filter is not None and (isinstance(id_filter, DataFrame) or len(id_filter) > 0)
-    ids = apply_limit(ranked(filter_ids(scope, id_filter if has_filter else None)), limit)
+    filtered = filter_ids(scope, id_filter if has_filter else None)
+    if limit:
+        # The limit needs positions before anything is restricted.
+        ranked_ids = materialize(
+            apply_limit(with_position(filtered, "conceptId", "rank"), limit).select("conceptId", "rank"),
+            "scope",
+        )
+        scope_ids = ranked_ids
+    else:
+        ranked_ids = None
+        scope_ids = materialize(filtered, "scope")
     restricts_norwegian = bool(limit) or has_filter
     return Prepared(
         active=active,
-        restricted=restrict_release(active, ids, restrict_norwegian=restricts_norwegian),
+        restricted=restrict_release(active, scope_ids, restrict_norwegian=restricts_norwegian),
         active_ids=active_ids,
         described_ids=described_ids,
         scope=scope,
-        ids=ids,
+        scope_ids=scope_ids,
+        ranked_ids=ranked_ids,
         restricts_norwegian=restricts_norwegian,
     )
 
 
 @dataclass(frozen=True)
 class Outputs:
-    """The four published outputs of a run."""
+    """The four published outputs of a run.
 
-    ids: DataFrame
+    ``ids`` (with ranks) is computed only when it is used.
+    """
+
+    prepared: Prepared
     terms: DataFrame
     definitions: DataFrame
     relations: DataFrame
 
+    @cached_property
+    def ids(self) -> DataFrame:
+        return self.prepared.ids.select("conceptId", "rank")
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {
             "ids": self.ids,
@@ -149,7 +178,7 @@ def denormalize_release(prepared: Prepared) -> Outputs:
     members = prepared.output_members()
     restricted = prepared.restricted
     return Outputs(
-        ids=prepared.ids.select("conceptId", "rank"),
+        prepared=prepared,
         terms=dn.terms(restricted.descriptions, members).drop("lang"),
         definitions=dn.definitions(restricted.definitions, members).drop("lang"),
         relations=dn.relations(restricted.relationships),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from termweave import catalogue
 from termweave.functions.codes import Rewrites
 from termweave.sources.manifest import slot_matches
-from termweave.sources.release import Release, finish, stack_slots, tag_slot
+from termweave.sources.release import Release, finish, slot_columns, stack_slots
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,7 @@ def read_slot(spark: SparkSession, path: str, slot: str) -> DataFrame:
         strict_long(name, slot).alias(name) if name == "active" else F.col(name).cast("string").alias(name)
         for name in catalogue.columns_of(entity)
     ]
-    return tag_slot(raw.select(*cols), catalogue.SLOT_BY_NAME[slot])
+    return raw.select(*slot_columns(catalogue.SLOT_BY_NAME[slot]), *cols)
 
 
 def scan_entity(spark: SparkSession, manifest: dict[str, str], entity: str) -> DataFrame:

@@ -11,30 +11,46 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termweave import catalogue
 from termweave.functions.codes import Rewrites
-from termweave.sources.release import Release, finish, stack_slots, tag_slot
+from termweave.sources.release import Release, finish
+
+
+def _literal(value: object) -> str:
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _slot_branch(slot: catalogue.Slot) -> str:
+    """SELECT of one slot's rows: literal tags, then the typed file columns."""
+    tags = [("slot", slot.name), ("package", slot.package)]
+    if slot.entity in (catalogue.DESCRIPTION, catalogue.DEFINITION, catalogue.LANGUAGE):
+        tags += [("lang", slot.lang), ("grp", slot.group)]
+    if slot.entity == catalogue.LANGUAGE:
+        tags += [("dialect", slot.dialect), ("is_gp", slot.is_gp)]
+    cols = [f"{_literal(value)} AS {name}" for name, value in tags] + [
+        f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+        for f in catalogue.schema_of(slot.entity).fields
+    ]
+    return f"SELECT {', '.join(cols)} FROM {{landed}} WHERE contains(source_file, {_literal(slot.pattern)})"
 
 
 def read_landed_entity(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """Rows of ``entity``'s slots from one landed table, typed and tagged.
 
-    One branch per slot: its ``source_file`` test is pushed to the Parquet
-    scan (row groups of other files are skipped by dictionary filtering),
-    only the columns the job uses are read, and the slot's attributes are
-    literals the optimizer can fold.
+    One branch per slot (``UNION ALL``, the same layout as
+    ``sources.release.slot_columns``): its ``source_file`` test is pushed to
+    the Parquet scan, where row groups of other files are skipped by
+    dictionary filtering; only the columns the job uses are read; and the
+    slot's attributes are literals the optimizer can fold.  The statement is
+    analysed once per entity.
     """
-    schema = catalogue.schema_of(entity)
-    table = spark.read.parquet(path)
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return stack_slots(
-        [
-            tag_slot(table.where(F.col("source_file").contains(slot.pattern)).select(*cols), slot)
-            for slot in catalogue.slots_of(entity)
-        ]
-    )
+    branches = [_slot_branch(slot) for slot in catalogue.slots_of(entity)]
+    return spark.sql("\nUNION ALL\n".join(branches), landed=spark.read.parquet(path))
 
 
 def landed_paths(folder: str) -> dict[str, str]:

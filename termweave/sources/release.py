@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave import catalogue
@@ -49,27 +49,24 @@ _FIELD = {
 }
 
 
-def tag_slot(df: DataFrame, slot: catalogue.Slot) -> DataFrame:
-    """Add ``slot`` and its static attributes to the rows of one slot, as literals.
+def slot_columns(slot: catalogue.Slot) -> list[Column]:
+    """``slot`` and its static attributes, as literal columns.
 
     Literal tags let the optimizer fold filters such as ``slot = 'x'`` or
     ``lang = 'no'``: a stacked table then only scans, overlays and joins the
     slots a consumer actually uses.
     """
-    cols = {"slot": F.lit(slot.name), "package": F.lit(slot.package)}
+    cols = [F.lit(slot.name).alias("slot"), F.lit(slot.package).alias("package")]
     if slot.entity in (catalogue.DESCRIPTION, catalogue.DEFINITION, catalogue.LANGUAGE):
-        cols["lang"] = F.lit(slot.lang)
-        cols["grp"] = F.lit(slot.group)
+        cols += [F.lit(slot.lang).alias("lang"), F.lit(slot.group).alias("grp")]
     if slot.entity == catalogue.LANGUAGE:
-        cols["dialect"] = F.lit(slot.dialect).cast("string")
-        cols["is_gp"] = F.lit(slot.is_gp)
-    tagged = df.withColumns(cols)
-    return tagged.select(*cols, *[c for c in df.columns if c not in cols])
+        cols += [F.lit(slot.dialect).cast("string").alias("dialect"), F.lit(slot.is_gp).alias("is_gp")]
+    return cols
 
 
 def stack_slots(parts: list[DataFrame]) -> DataFrame:
-    """Stack the tagged rows of several slots of one entity."""
-    return reduce(DataFrame.unionByName, parts)
+    """Stack the tagged rows of several slots of one entity (same column order)."""
+    return reduce(DataFrame.union, parts)
 
 
 def finish(df: DataFrame, entity: str, rewrites: Rewrites | None) -> DataFrame:
