@@ -55,38 +55,52 @@ def annotate_gp(members: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return general.join(gp, [*keys, "referencedComponentId", "lc"], "left")
 
 
-def term_members(members: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Members that give term rows: annotated Norwegian members and English members."""
-    norwegian = annotate_gp(members, keys).withColumn("lang", F.lit("no"))
-    english = members.where(F.col("lang") == "en").select(
-        *keys,
-        "referencedComponentId",
-        F.col("refsetId").alias("lc"),
-        "acceptabilityId",
-        F.lit(None).cast("string").alias("acceptabilityId_gp"),
-        F.lit("en").alias("lang"),
-    )
-    return norwegian.unionByName(english)
+def _as_targets(members: DataFrame, keys: Sequence[str], cols: Sequence) -> DataFrame:
+    return members.select(*keys, F.col("referencedComponentId").alias("id"), *cols)
 
 
-def terms(descriptions: DataFrame, members: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def terms(
+    descriptions: DataFrame,
+    norwegian_members: DataFrame,
+    english_members: DataFrame,
+    keys: Sequence[str] = (),
+) -> DataFrame:
     """One row per fitting description and dialect membership of its language.
 
     Norwegian names pair with annotated bokmål/nynorsk members (so a name
     only in a GP refset gives no row), English names of either package with
-    English members.  Both languages go through a single join on
-    ``(id, lang)``.  The result also carries ``lang``.
+    English members.  ``keys`` (such as ``request_id``) come from the texts;
+    English members carry them too, Norwegian members need not.  The result
+    also carries ``lang``.
     """
     texts = filter_text_type(descriptions, catalogue.TERM_TYPES).select(
         *keys, "id", "lang", "conceptId", "term", "typeId"
     )
-    targets = term_members(members, keys).withColumnRenamed("referencedComponentId", "id")
-    return texts.join(targets, [*keys, "id", "lang"], "inner").select(
-        *keys, *[c if c != "termId" else F.col("id").alias("termId") for c in TERM_COLUMNS], "lang"
+    annotated = annotate_gp(norwegian_members).withColumnRenamed("referencedComponentId", "id")
+    norwegian = texts.where(F.col("lang") == "no").join(annotated, "id", "inner")
+    english = texts.where(F.col("lang") == "en").join(
+        _as_targets(
+            english_members.where(F.col("lang") == "en"),
+            keys,
+            [
+                F.col("refsetId").alias("lc"),
+                "acceptabilityId",
+                F.lit(None).cast("string").alias("acceptabilityId_gp"),
+            ],
+        ),
+        [*keys, "id"],
+        "inner",
     )
+    out = [*keys, *[c if c != "termId" else F.col("id").alias("termId") for c in TERM_COLUMNS], "lang"]
+    return norwegian.select(out).unionByName(english.select(out))
 
 
-def definitions(definition_texts: DataFrame, members: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def definitions(
+    definition_texts: DataFrame,
+    norwegian_members: DataFrame,
+    english_members: DataFrame,
+    keys: Sequence[str] = (),
+) -> DataFrame:
     """One row per fitting definition and dialect membership of its language.
 
     Norwegian definitions pair with members of all four Norwegian refsets,
@@ -96,12 +110,18 @@ def definitions(definition_texts: DataFrame, members: DataFrame, keys: Sequence[
     texts = filter_text_type(definition_texts, (catalogue.DEFINITION_TYPE,)).select(
         *keys, "id", "lang", "conceptId", "term"
     )
-    targets = tag_dialect(members).select(
-        *keys, F.col("referencedComponentId").alias("id"), "lang", "lc"
+    norwegian = texts.where(F.col("lang") == "no").join(
+        _as_targets(norwegian_members.where(F.col("lang") == "no"), (), [F.col("dialect").alias("lc")]),
+        "id",
+        "inner",
     )
-    return texts.join(targets, [*keys, "id", "lang"], "inner").select(
-        *keys, "conceptId", F.col("id").alias("definitionId"), "term", "lc", "lang"
+    english = texts.where(F.col("lang") == "en").join(
+        _as_targets(english_members.where(F.col("lang") == "en"), keys, [F.col("refsetId").alias("lc")]),
+        [*keys, "id"],
+        "inner",
     )
+    out = [*keys, "conceptId", F.col("id").alias("definitionId"), "term", "lc", "lang"]
+    return norwegian.select(out).unionByName(english.select(out))
 
 
 def relations(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

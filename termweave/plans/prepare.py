@@ -65,8 +65,8 @@ class Prepared:
         """Sizes of the active set, the described set and the scope (before filter and limit)."""
         return coverage_counts(self.active_ids, self.described_ids)
 
-    def output_members(self) -> DataFrame:
-        """Members that can reach the outputs.
+    def output_members(self) -> tuple[DataFrame, DataFrame]:
+        """Norwegian and English members that can reach the outputs.
 
         English members are restricted to components of their own package.
         Norwegian members are left unrestricted: the final joins only keep a
@@ -79,8 +79,8 @@ class Prepared:
             component_ids(self.restricted.descriptions, self.restricted.definitions),
             groups=ENGLISH_GROUPS,
         )
-        norwegian = self.active.memberships.where(F.col("grp") == "no")
-        return english.unionByName(norwegian)
+        norwegian = self.active.memberships.where(F.col("lang") == "no")
+        return norwegian, english
 
     def stacked(self) -> DataFrame:
         """All sixteen restricted slots in one table (missing columns are null)."""
@@ -175,11 +175,11 @@ class Outputs:
 
 def denormalize_release(prepared: Prepared) -> Outputs:
     """Build ids, terms, definitions and relations from the raw dataset."""
-    members = prepared.output_members()
+    norwegian, english = prepared.output_members()
     restricted = prepared.restricted
     return Outputs(
         prepared=prepared,
-        terms=dn.terms(restricted.descriptions, members).drop("lang"),
-        definitions=dn.definitions(restricted.definitions, members).drop("lang"),
+        terms=dn.terms(restricted.descriptions, norwegian, english).drop("lang"),
+        definitions=dn.definitions(restricted.definitions, norwegian, english).drop("lang"),
         relations=dn.relations(restricted.relationships),
     )

@@ -272,7 +272,8 @@ def _outputs(spark: SparkSession, folder: str, limit: int | None = None):
 
 
 def _by_lang(prepared: Prepared, fn, lang: str) -> DataFrame:
-    return fn(prepared.restricted, prepared.output_members()).where(F.col("lang") == lang).drop("lang")
+    norwegian, english = prepared.output_members()
+    return fn(prepared.restricted, norwegian, english).where(F.col("lang") == lang).drop("lang")
 
 
 def terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,12 +288,12 @@ def terms_limited(spark: SparkSession, folder: str) -> DataFrame:
 
 def terms_norwegian(spark: SparkSession, folder: str) -> DataFrame:
     """Norwegian terms with GP acceptability."""
-    return _by_lang(_prepared(spark, folder), lambda r, m: dn.terms(r.descriptions, m), "no")
+    return _by_lang(_prepared(spark, folder), lambda r, no, en: dn.terms(r.descriptions, no, en), "no")
 
 
 def terms_english(spark: SparkSession, folder: str) -> DataFrame:
     """English terms of either package."""
-    return _by_lang(_prepared(spark, folder), lambda r, m: dn.terms(r.descriptions, m), "en")
+    return _by_lang(_prepared(spark, folder), lambda r, no, en: dn.terms(r.descriptions, no, en), "en")
 
 
 def gp_only_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,12 +332,12 @@ def definitions_limited(spark: SparkSession, folder: str) -> DataFrame:
 
 def definitions_norwegian(spark: SparkSession, folder: str) -> DataFrame:
     """Norwegian definitions with each bokmål or nynorsk membership, GP included."""
-    return _by_lang(_prepared(spark, folder), lambda r, m: dn.definitions(r.definitions, m), "no")
+    return _by_lang(_prepared(spark, folder), lambda r, no, en: dn.definitions(r.definitions, no, en), "no")
 
 
 def definitions_english(spark: SparkSession, folder: str) -> DataFrame:
     """English definitions of either package with their en-US or en-GB memberships."""
-    return _by_lang(_prepared(spark, folder), lambda r, m: dn.definitions(r.definitions, m), "en")
+    return _by_lang(_prepared(spark, folder), lambda r, no, en: dn.definitions(r.definitions, no, en), "en")
 
 
 def relations(spark: SparkSession, folder: str) -> DataFrame:
