@@ -271,9 +271,18 @@ def _outputs(spark: SparkSession, folder: str, limit: int | None = None):
     return denormalize_release(_prepared(spark, folder, limit))
 
 
-def _by_lang(prepared: Prepared, fn, lang: str) -> DataFrame:
+def _terms_of(spark: SparkSession, folder: str, lang: str) -> DataFrame:
+    prepared = _prepared(spark, folder)
     norwegian, english = prepared.output_members()
-    return fn(prepared.restricted, norwegian, english).where(F.col("lang") == lang).drop("lang")
+    terms_by_lang = dn.terms(prepared.restricted.descriptions, norwegian, english)
+    return terms_by_lang.where(F.col("lang") == lang).drop("lang")
+
+
+def _definitions_of(spark: SparkSession, folder: str, lang: str) -> DataFrame:
+    prepared = _prepared(spark, folder)
+    norwegian, english = prepared.output_members()
+    definitions_by_lang = dn.definitions(prepared.restricted.definitions, norwegian, english)
+    return definitions_by_lang.where(F.col("lang") == lang).drop("lang")
 
 
 def terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,12 +297,12 @@ def terms_limited(spark: SparkSession, folder: str) -> DataFrame:
 
 def terms_norwegian(spark: SparkSession, folder: str) -> DataFrame:
     """Norwegian terms with GP acceptability."""
-    return _by_lang(_prepared(spark, folder), lambda r, no, en: dn.terms(r.descriptions, no, en), "no")
+    return _terms_of(spark, folder, "no")
 
 
 def terms_english(spark: SparkSession, folder: str) -> DataFrame:
     """English terms of either package."""
-    return _by_lang(_prepared(spark, folder), lambda r, no, en: dn.terms(r.descriptions, no, en), "en")
+    return _terms_of(spark, folder, "en")
 
 
 def gp_only_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,12 +341,12 @@ def definitions_limited(spark: SparkSession, folder: str) -> DataFrame:
 
 def definitions_norwegian(spark: SparkSession, folder: str) -> DataFrame:
     """Norwegian definitions with each bokmål or nynorsk membership, GP included."""
-    return _by_lang(_prepared(spark, folder), lambda r, no, en: dn.definitions(r.definitions, no, en), "no")
+    return _definitions_of(spark, folder, "no")
 
 
 def definitions_english(spark: SparkSession, folder: str) -> DataFrame:
     """English definitions of either package with their en-US or en-GB memberships."""
-    return _by_lang(_prepared(spark, folder), lambda r, no, en: dn.definitions(r.definitions, no, en), "en")
+    return _definitions_of(spark, folder, "en")
 
 
 def relations(spark: SparkSession, folder: str) -> DataFrame:
