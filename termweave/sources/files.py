@@ -65,7 +65,7 @@ def list_release(spark: SparkSession, root: str) -> DataFrame:
 def collect_manifest(spark: SparkSession, root: str) -> dict[str, str]:
     """Slot name to absolute path of its file; raises on a missing or ambiguous slot.
 
-    Only the sixteen manifest rows reach the driver.
+    Only the sixteen manifest rows reach the Spark driver.
     """
     rows = slot_matches(list_release(spark, root)).collect()
     if all(row["n"] == 0 for row in rows):
