@@ -55,41 +55,64 @@ def annotate_gp(members: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return general.join(gp, [*keys, "referencedComponentId", "lc"], "left")
 
 
-def _as_targets(members: DataFrame, keys: Sequence[str], cols: Sequence) -> DataFrame:
-    return members.select(*keys, F.col("referencedComponentId").alias("id"), *cols)
+def _as_targets(members: DataFrame, cols: Sequence) -> DataFrame:
+    return members.select(F.col("referencedComponentId").alias("id"), *cols)
+
+
+def _english_pairs(
+    texts: DataFrame, members: DataFrame, witnesses: DataFrame, keys: Sequence[str], cols: Sequence
+) -> DataFrame:
+    """English texts paired with the English members of their id, as if members were restricted.
+
+    A member only counts when its own package has a restricted text with the
+    member's component id.  For a text of the member's own package that text
+    is the pair's text itself.  A text of the same entity in the other package
+    cannot share the id, because the overlay removed every base row whose id
+    the extension also has; so the only other case is a restricted text of
+    the *other* entity (``witnesses``: definitions for names, names for
+    definitions) in the member's package.  This replaces a semi-join of all
+    members with a flag join of the paired rows against a small key set.
+    """
+    targets = _as_targets(members.where(F.col("lang") == "en"), [F.col("grp").alias("_tw_mgrp"), *cols])
+    paired = texts.where(F.col("lang") == "en").join(targets, "id", "inner")
+    witness = (
+        witnesses.where(F.col("lang") == "en")
+        .select(*keys, F.col("grp").alias("_tw_mgrp"), "id")
+        .distinct()
+        .withColumn("_tw_witness", F.lit(True))
+    )
+    flagged = paired.join(witness, [*keys, "_tw_mgrp", "id"], "left")
+    keep = (F.col("grp") == F.col("_tw_mgrp")) | F.col("_tw_witness").isNotNull()
+    return flagged.where(keep).drop("_tw_mgrp", "_tw_witness")
 
 
 def terms(
     descriptions: DataFrame,
-    norwegian_members: DataFrame,
-    english_members: DataFrame,
+    members: DataFrame,
+    definitions: DataFrame,
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """One row per fitting description and dialect membership of its language.
 
-    Norwegian names pair with annotated bokmål/nynorsk members (so a name
-    only in a GP refset gives no row), English names of either package with
-    English members.  ``keys`` (such as ``request_id``) come from the texts;
-    English members carry them too, Norwegian members need not.  The result
-    also carries ``lang``.
+    ``descriptions`` and ``definitions`` are restricted texts (carrying
+    ``keys`` such as ``request_id`` when several scopes run together);
+    ``members`` are the active overlaid members, unrestricted.  Norwegian
+    names pair with annotated bokmål/nynorsk members (so a name only in a GP
+    refset gives no row); English names of either package pair with English
+    members of a package that holds the component.  The result also carries
+    ``lang``.
     """
     texts = filter_text_type(descriptions, catalogue.TERM_TYPES).select(
-        *keys, "id", "lang", "conceptId", "term", "typeId"
+        *keys, "id", "lang", "grp", "conceptId", "term", "typeId"
     )
-    annotated = annotate_gp(norwegian_members).withColumnRenamed("referencedComponentId", "id")
+    annotated = annotate_gp(members).withColumnRenamed("referencedComponentId", "id")
     norwegian = texts.where(F.col("lang") == "no").join(annotated, "id", "inner")
-    english = texts.where(F.col("lang") == "en").join(
-        _as_targets(
-            english_members.where(F.col("lang") == "en"),
-            keys,
-            [
-                F.col("refsetId").alias("lc"),
-                "acceptabilityId",
-                F.lit(None).cast("string").alias("acceptabilityId_gp"),
-            ],
-        ),
-        [*keys, "id"],
-        "inner",
+    english = _english_pairs(
+        texts,
+        members,
+        definitions,
+        keys,
+        [F.col("refsetId").alias("lc"), "acceptabilityId", F.lit(None).cast("string").alias("acceptabilityId_gp")],
     )
     out = [*keys, *[c if c != "termId" else F.col("id").alias("termId") for c in TERM_COLUMNS], "lang"]
     return norwegian.select(out).unionByName(english.select(out))
@@ -97,29 +120,24 @@ def terms(
 
 def definitions(
     definition_texts: DataFrame,
-    norwegian_members: DataFrame,
-    english_members: DataFrame,
+    members: DataFrame,
+    descriptions: DataFrame,
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """One row per fitting definition and dialect membership of its language.
 
     Norwegian definitions pair with members of all four Norwegian refsets,
     GP ones included and acceptability dropped, so a definition in both the
-    general and the GP refset of a dialect gives two identical rows.
+    general and the GP refset of a dialect gives two identical rows.  Inputs
+    as in ``terms``.
     """
     texts = filter_text_type(definition_texts, (catalogue.DEFINITION_TYPE,)).select(
-        *keys, "id", "lang", "conceptId", "term"
+        *keys, "id", "lang", "grp", "conceptId", "term"
     )
     norwegian = texts.where(F.col("lang") == "no").join(
-        _as_targets(norwegian_members.where(F.col("lang") == "no"), (), [F.col("dialect").alias("lc")]),
-        "id",
-        "inner",
-    )
-    english = texts.where(F.col("lang") == "en").join(
-        _as_targets(english_members.where(F.col("lang") == "en"), keys, [F.col("refsetId").alias("lc")]),
-        [*keys, "id"],
-        "inner",
+        _as_targets(members.where(F.col("lang") == "no"), [F.col("dialect").alias("lc")]), "id", "inner"
     )
+    english = _english_pairs(texts, members, descriptions, keys, [F.col("refsetId").alias("lc")])
     out = [*keys, "conceptId", F.col("id").alias("definitionId"), "term", "lc", "lang"]
     return norwegian.select(out).unionByName(english.select(out))
 

@@ -30,9 +30,6 @@ from termweave.functions.lineage import materialize
 from termweave.functions.ranking import with_position
 from termweave.sources.release import Release
 
-ENGLISH_GROUPS = ("en_no", "en_int")
-
-
 @dataclass(frozen=True)
 class Prepared:
     """The raw dataset of a run: the active overlaid release restricted to the scope.
@@ -65,23 +62,6 @@ class Prepared:
         """Sizes of the active set, the described set and the scope (before filter and limit)."""
         return coverage_counts(self.active_ids, self.described_ids)
 
-    def output_members(self) -> tuple[DataFrame, DataFrame]:
-        """Norwegian and English members that can reach the outputs.
-
-        English members are restricted to components of their own package.
-        Norwegian members are left unrestricted: the final joins only keep a
-        Norwegian member whose component is a restricted Norwegian text, and
-        such a member always passes the restriction, so skipping it saves a
-        join without changing any output row.
-        """
-        english = restrict_memberships(
-            self.active.memberships,
-            component_ids(self.restricted.descriptions, self.restricted.definitions),
-            groups=ENGLISH_GROUPS,
-        )
-        norwegian = self.active.memberships.where(F.col("lang") == "no")
-        return norwegian, english
-
     def stacked(self) -> DataFrame:
         """All sixteen restricted slots in one table (missing columns are null)."""
         tables = [self.restricted.table(e) for e in catalogue.ENTITIES]
@@ -175,11 +155,11 @@ class Outputs:
 
 def denormalize_release(prepared: Prepared) -> Outputs:
     """Build ids, terms, definitions and relations from the raw dataset."""
-    norwegian, english = prepared.output_members()
     restricted = prepared.restricted
+    members = prepared.active.memberships
     return Outputs(
         prepared=prepared,
-        terms=dn.terms(restricted.descriptions, norwegian, english).drop("lang"),
-        definitions=dn.definitions(restricted.definitions, norwegian, english).drop("lang"),
+        terms=dn.terms(restricted.descriptions, members, restricted.definitions).drop("lang"),
+        definitions=dn.definitions(restricted.definitions, members, restricted.descriptions).drop("lang"),
         relations=dn.relations(restricted.relationships),
     )

@@ -273,15 +273,15 @@ def _outputs(spark: SparkSession, folder: str, limit: int | None = None):
 
 def _terms_of(spark: SparkSession, folder: str, lang: str) -> DataFrame:
     prepared = _prepared(spark, folder)
-    norwegian, english = prepared.output_members()
-    terms_by_lang = dn.terms(prepared.restricted.descriptions, norwegian, english)
+    r = prepared.restricted
+    terms_by_lang = dn.terms(r.descriptions, prepared.active.memberships, r.definitions)
     return terms_by_lang.where(F.col("lang") == lang).drop("lang")
 
 
 def _definitions_of(spark: SparkSession, folder: str, lang: str) -> DataFrame:
     prepared = _prepared(spark, folder)
-    norwegian, english = prepared.output_members()
-    definitions_by_lang = dn.definitions(prepared.restricted.definitions, norwegian, english)
+    r = prepared.restricted
+    definitions_by_lang = dn.definitions(r.definitions, prepared.active.memberships, r.descriptions)
     return definitions_by_lang.where(F.col("lang") == lang).drop("lang")
 
 
