@@ -84,9 +84,8 @@ def restrict_relationships(edges: DataFrame, scope: DataFrame, keys: Sequence[st
 
     The other end may be inactive, unknown or null.  Without keys this is two
     flagging outer joins against the distinct scope ids (no nested loop, and
-    each join can be split on a hot destination).  With keys, edges whose
-    source is in a keyed scope are stacked with edges whose destination is in
-    it but whose source is not, so each edge appears once per key.
+    each join can be split on a hot destination).  With keys, each edge is
+    matched on both ends in one pass and kept once per key.
     """
     ids = scope.select(*keys, "conceptId")
     if not keys:
@@ -99,10 +98,20 @@ def restrict_relationships(edges: DataFrame, scope: DataFrame, keys: Sequence[st
             .drop("_tw_src", "_tw_dst")
             .select(edges.columns)
         )
-    by_source = edges.join(ids.withColumnRenamed("conceptId", "sourceId"), "sourceId", "inner")
-    by_dest = edges.join(ids.withColumnRenamed("conceptId", "destinationId"), "destinationId", "inner")
-    by_dest_only = by_dest.join(
-        ids.withColumnRenamed("conceptId", "sourceId"), [*keys, "sourceId"], "left_anti"
-    )
-    cols = [*keys, *edges.columns]
-    return by_source.select(cols).unionByName(by_dest_only.select(cols))
+    # One read of the edges: each edge offers its two ends; a match on the
+    # destination counts only when the source is not in the same keyed scope,
+    # so an edge with both ends in scope appears once per key.
+    ends = edges.select(
+        "*",
+        F.explode(
+            F.array(
+                F.struct(F.col("sourceId").alias("end"), F.lit(True).alias("by_source")),
+                F.struct(F.col("destinationId").alias("end"), F.lit(False).alias("by_source")),
+            )
+        ).alias("_tw_end"),
+    ).select(*edges.columns, F.col("_tw_end.end").alias("conceptId"), F.col("_tw_end.by_source").alias("_tw_src"))
+    matched = ends.join(ids, "conceptId", "inner")
+    source_in = ids.select(*keys, F.col("conceptId").alias("sourceId"), F.lit(True).alias("_tw_src_in"))
+    flagged = matched.join(source_in, [*keys, "sourceId"], "left")
+    keep = F.col("_tw_src") | F.col("_tw_src_in").isNull()
+    return flagged.where(keep).select(*keys, *edges.columns)
