@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
@@ -11,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.codes import Rewrites
+from termweave.functions.lineage import checkpoint_dir
 from termweave.operators.quality import enforce, report, validation_report
 from termweave.plans.prepare import denormalize_release, prepare_release
 from termweave.plans.publish import provenance, publish
 from termweave.operators.scope import split_id_filter
 from termweave.sources.files import load_release_files
+from termweave.sources.release import stage_release
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +37,10 @@ def extract_release(
 ) -> DataFrame:
     """Extract a release into Parquet tables below ``output_root``.
 
+    When the session has a shared checkpoint folder, the release files are
+    parsed once into a staged Parquet copy there and every later step reads
+    that copy.
+
     ``id_filter`` is a comma-separated list of concept ids as typed (or a
     sequence of ids); ``limit`` keeps the first n scope ids in string order
     (a negative n drops the last -n).  With ``validate`` the rows are checked
@@ -46,6 +53,10 @@ def extract_release(
     """
     ids = split_id_filter(id_filter) if isinstance(id_filter, str) or id_filter is None else tuple(id_filter)
     release = load_release_files(spark, release_root, rewrites=rewrites)
+    shared = checkpoint_dir(spark.range(0))
+    if shared:
+        # Parse the text files once; validation and every output read the staged columns.
+        release = stage_release(release, f"{shared.rstrip('/')}/termweave-release-{uuid.uuid4().hex}")
     tables: dict[str, DataFrame] = {}
     if validate:
         violations = validation_report(release)

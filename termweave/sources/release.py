@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,3 +73,36 @@ def stack_slots(parts: list[DataFrame]) -> DataFrame:
 def finish(df: DataFrame, entity: str, rewrites: Rewrites | None) -> DataFrame:
     """Decode codes (or apply caller rewrites) on the stacked slots."""
     return apply_rewrites(df, entity, rewrites)
+
+
+def stage_release(release: Release, folder: str) -> Release:
+    """Write the release once as Parquet below ``folder`` and read it back.
+
+    Each entity is one write, partitioned by slot, so every source file is
+    parsed exactly once; later jobs read columnar data with column pruning.
+    The slots are read back as literal-tagged branches, like the loaders
+    produce, so slot filters still fold.  Values are stored as they are
+    (already decoded); an empty slot reads back as an empty branch.
+    """
+    spark = release.concepts.sparkSession
+    tables = {}
+    for entity in catalogue.ENTITIES:
+        path = f"{folder.rstrip('/')}/{entity}"
+        data_cols = list(catalogue.columns_of(entity))
+        release.table(entity).select("slot", *data_cols).write.partitionBy("slot").parquet(path)
+        schema = catalogue.schema_of(entity)
+        parts = []
+        for slot in catalogue.slots_of(entity):
+            try:
+                rows = spark.read.schema(schema).parquet(f"{path}/slot={slot.name}")
+            except AnalysisException:
+                rows = spark.createDataFrame([], schema)
+            parts.append(rows.select(*slot_columns(slot), *data_cols))
+        tables[entity] = stack_slots(parts)
+    return Release(
+        concepts=tables[catalogue.CONCEPT],
+        descriptions=tables[catalogue.DESCRIPTION],
+        definitions=tables[catalogue.DEFINITION],
+        memberships=tables[catalogue.LANGUAGE],
+        relationships=tables[catalogue.RELATIONSHIP],
+    )
