@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from termweave.operators.scope import NORWEGIAN_DESCRIPTIONS
 
+# Salts for the edge joins: how many tasks share the edges of one hot concept.
+EDGE_SALTS = 16
+
 
 def restrict_texts(
     texts: DataFrame,
@@ -83,19 +86,23 @@ def restrict_relationships(edges: DataFrame, scope: DataFrame, keys: Sequence[st
     """Keep edges with at least one end in the scope.
 
     The other end may be inactive, unknown or null.  Without keys this is two
-    flagging outer joins against the distinct scope ids (no nested loop, and
-    each join can be split on a hot destination).  With keys, each edge is
-    matched on both ends in one pass and kept once per key.
+    flagging outer joins against the distinct scope ids, salted: a few
+    top-level concepts are the end of a large share of all edges, so each
+    edge gets a salt from its position (repeated identical lines spread too)
+    and the scope ids are repeated once per salt.  A hot end is then spread
+    over ``EDGE_SALTS`` tasks even without adaptive skew handling.  With keys,
+    each edge is matched on both ends in one pass and kept once per key.
     """
     ids = scope.select(*keys, "conceptId")
     if not keys:
-        src = ids.select(F.col("conceptId").alias("sourceId"), F.lit(True).alias("_tw_src"))
-        dst = ids.select(F.col("conceptId").alias("destinationId"), F.lit(True).alias("_tw_dst"))
+        salted = edges.withColumn("_tw_salt", F.pmod(F.monotonically_increasing_id(), F.lit(EDGE_SALTS)))
+        salts = F.explode(F.sequence(F.lit(0), F.lit(EDGE_SALTS - 1))).alias("_tw_salt")
+        src = ids.select(F.col("conceptId").alias("sourceId"), F.lit(True).alias("_tw_src"), salts)
+        dst = ids.select(F.col("conceptId").alias("destinationId"), F.lit(True).alias("_tw_dst"), salts)
         return (
-            edges.join(src, "sourceId", "left")
-            .join(dst, "destinationId", "left")
+            salted.join(src, ["sourceId", "_tw_salt"], "left")
+            .join(dst, ["destinationId", "_tw_salt"], "left")
             .where(F.col("_tw_src").isNotNull() | F.col("_tw_dst").isNotNull())
-            .drop("_tw_src", "_tw_dst")
             .select(edges.columns)
         )
     # One read of the edges: each edge offers its two ends; a match on the
