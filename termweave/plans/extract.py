@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
@@ -20,7 +19,6 @@ from termweave.operators.scope import split_id_filter
 from termweave.sources.files import load_release_files
 from termweave.sources.release import stage_release
 
-log = logging.getLogger(__name__)
 
 
 def extract_release(

@@ -8,7 +8,6 @@ quotes are data, an empty field is null, and nothing is trimmed.
 
 from __future__ import annotations
 
-import logging
 import os
 import re
 from urllib.parse import urlparse
@@ -22,7 +21,6 @@ from termweave.functions.codes import Rewrites
 from termweave.sources.manifest import slot_matches
 from termweave.sources.release import Release, finish, slot_columns, stack_slots
 
-log = logging.getLogger(__name__)
 
 TSV_OPTIONS = {
     "sep": "\t",
