@@ -5,38 +5,59 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
-
-
-def checkpoint_dir(df: DataFrame) -> str | None:
-    """The session's shared checkpoint folder, from ``spark.checkpoint.dir``."""
-    sc = df.sparkSession.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = df.sparkSession.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir"
+from pyspark.sql import DataFrame, SparkSession
+
+_PATHS: dict[int, tuple[DataFrame, str]] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables, on storage that all executors share.
+
+    This is the session's checkpoint folder (``spark.checkpoint.dir``), or the
+    warehouse folder where no checkpoint folder is set.
+    """
+    sc = spark.sparkContext
+    return (
+        sc.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir")
     )
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder through the file system that holds it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
-
-    With a shared checkpoint folder the rows are written there as a Parquet
-    table and read back: the result survives the loss of executors, and the
-    planner sees its real size when it decides whether a join side is small
-    enough to broadcast.  Without one the rows are persisted to memory and
-    disk, which is safe for the deterministic results this library
-    materializes.
+    """Compute ``df`` once, write it to the shared folder and read it back.
+
+    The result survives the loss of executors, and the planner sees its real
+    size when it decides whether a join side is small enough to broadcast.
+    ``discard`` deletes the table once nothing reads it any more.
     """
-    folder = checkpoint_dir(df)
-    if folder is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = os.path.join(folder, f"termweave-{name}-{uuid.uuid4().hex}")
+    path = os.path.join(shared_folder(df.sparkSession), f"termweave-{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _PATHS[id(table)] = (table, path)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` wrote; other DataFrames are left alone."""
+    for table in tables:
+        _, path = _PATHS.pop(id(table), (None, None))
+        if path is not None:
+            remove_folder(table.sparkSession, path)
+
+
+def discard_since(mark: int) -> None:
+    """Delete every table materialized after ``mark`` (see ``materialized``)."""
+    for table, _ in list(_PATHS.values())[mark:]:
+        discard(table)
+
+
+def materialized() -> int:
+    """How many materialized tables exist now, as a mark for ``discard_since``."""
+    return len(_PATHS)
