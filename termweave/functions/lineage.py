@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,19 @@ def shared_folder(spark: SparkSession) -> str:
     )
 
 
+def stable_folder(spark: SparkSession) -> str:
+    """Shared storage under a name that later sessions with the same settings find again.
+
+    Spark adds a random folder of its own to the checkpoint path in every
+    session, so this is the configured path, without that folder.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured or not current:
+        return configured or spark.conf.get("spark.sql.warehouse.dir")
+    return os.path.dirname(current.rstrip("/"))
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder through the file system that holds it."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -52,12 +67,11 @@ def discard(*tables: DataFrame) -> None:
             remove_folder(table.sparkSession, path)
 
 
-def discard_since(mark: int) -> None:
-    """Delete every table materialized after ``mark`` (see ``materialized``)."""
-    for table, _ in list(_PATHS.values())[mark:]:
-        discard(table)
-
-
-def materialized() -> int:
-    """How many materialized tables exist now, as a mark for ``discard_since``."""
-    return len(_PATHS)
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes inside the block, also after an error."""
+    before = set(_PATHS)
+    try:
+        yield
+    finally:
+        discard(*[table for key, (table, _) in list(_PATHS.items()) if key not in before])

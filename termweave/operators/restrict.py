@@ -43,10 +43,10 @@ def restrict_texts(
         return texts.join(ids, "conceptId", "left_semi")
     if keys:
         raise ValueError("keyed scopes always restrict Norwegian descriptions")
-    # The scope ids are distinct, so the outer join adds a flag, never rows.
-    flagged = texts.join(ids.withColumn("_tw_in", F.lit(True)), "conceptId", "left")
-    keep = F.col("_tw_in").isNotNull() | (F.col("slot") == NORWEGIAN_DESCRIPTIONS)
-    return flagged.where(keep).drop("_tw_in")
+    # The slot is a literal tag, so each side scans only its own slots.
+    norwegian = F.col("slot") == NORWEGIAN_DESCRIPTIONS
+    restricted = texts.where(~norwegian).join(ids, "conceptId", "left_semi").select(texts.columns)
+    return texts.where(norwegian).union(restricted)
 
 
 def component_ids(descriptions: DataFrame, definitions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -86,17 +86,18 @@ def restrict_relationships(edges: DataFrame, scope: DataFrame, keys: Sequence[st
     """Keep edges with at least one end in the scope.
 
     The other end may be inactive, unknown or null.  Without keys this is two
-    flagging outer joins against the distinct scope ids, salted: a few
-    top-level concepts are the end of a large share of all edges, so each
-    edge gets a salt from its position (repeated identical lines spread too)
-    and the scope ids are repeated once per salt.  A hot end is then spread
-    over ``EDGE_SALTS`` tasks even without adaptive skew handling.  With keys,
-    each edge is matched on both ends in one pass and kept once per key.
+    flagging outer joins against the distinct scope ids.  With keys, each edge
+    is matched on both ends in one pass and kept once per key.
+
+    A few top-level concepts are the end of a large share of all edges.  Each
+    edge therefore gets a salt, and the scope ids are repeated once per salt, so
+    the edges of a hot end spread over ``EDGE_SALTS`` tasks.  The salt is a hash
+    of the edge's values: a task that runs again gives each edge the same one.
     """
     ids = scope.select(*keys, "conceptId")
+    salted = edges.withColumn("_tw_salt", F.pmod(F.xxhash64(*edges.columns), F.lit(EDGE_SALTS)))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(EDGE_SALTS - 1))).alias("_tw_salt")
     if not keys:
-        salted = edges.withColumn("_tw_salt", F.pmod(F.monotonically_increasing_id(), F.lit(EDGE_SALTS)))
-        salts = F.explode(F.sequence(F.lit(0), F.lit(EDGE_SALTS - 1))).alias("_tw_salt")
         src = ids.select(F.col("conceptId").alias("sourceId"), F.lit(True).alias("_tw_src"), salts)
         dst = ids.select(F.col("conceptId").alias("destinationId"), F.lit(True).alias("_tw_dst"), salts)
         return (
@@ -108,7 +109,7 @@ def restrict_relationships(edges: DataFrame, scope: DataFrame, keys: Sequence[st
     # One read of the edges: each edge offers its two ends; a match on the
     # destination counts only when the source is not in the same keyed scope,
     # so an edge with both ends in scope appears once per key.
-    ends = edges.select(
+    ends = salted.select(
         "*",
         F.explode(
             F.array(
@@ -116,9 +117,9 @@ def restrict_relationships(edges: DataFrame, scope: DataFrame, keys: Sequence[st
                 F.struct(F.col("destinationId").alias("end"), F.lit(False).alias("by_source")),
             )
         ).alias("_tw_end"),
-    ).select(*edges.columns, F.col("_tw_end.end").alias("conceptId"), F.col("_tw_end.by_source").alias("_tw_src"))
-    matched = ends.join(ids, "conceptId", "inner")
-    source_in = ids.select(*keys, F.col("conceptId").alias("sourceId"), F.lit(True).alias("_tw_src_in"))
-    flagged = matched.join(source_in, [*keys, "sourceId"], "left")
+    ).select(*salted.columns, F.col("_tw_end.end").alias("conceptId"), F.col("_tw_end.by_source").alias("_tw_src"))
+    matched = ends.join(ids.select("*", salts), ["conceptId", "_tw_salt"], "inner")
+    source_in = ids.select(*keys, F.col("conceptId").alias("sourceId"), F.lit(True).alias("_tw_src_in"), salts)
+    flagged = matched.join(source_in, [*keys, "sourceId", "_tw_salt"], "left")
     keep = F.col("_tw_src") | F.col("_tw_src_in").isNull()
     return flagged.where(keep).select(*keys, *edges.columns)

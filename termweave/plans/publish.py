@@ -6,9 +6,10 @@ import os
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from termweave.functions.lineage import checkpoint_dir
+from termweave.functions.lineage import stable_folder
 
 PROVENANCE_SCHEMA = (
     "stage string, title string, description string, date string, "
@@ -48,25 +49,38 @@ def provenance(spark: SparkSession, *, source: str, run_date: datetime | None =
     return spark.createDataFrame(rows, PROVENANCE_SCHEMA)
 
 
-def run_output_root(spark: SparkSession, name: str) -> str:
-    """A stable output folder for a named job in the session's shared storage.
+def run_output_root(spark: SparkSession, job: str, source: str) -> str:
+    """The output folder of a job over one input, the same in every session.
 
-    Uses the folder named by ``spark.checkpoint.dir`` when it is set, else
-    the session's warehouse folder.
+    It lies in the folder named by ``spark.checkpoint.dir`` when that is set,
+    else in the session's warehouse folder.
     """
-    probe = spark.range(0)
-    base = checkpoint_dir(probe) or spark.conf.get("spark.sql.warehouse.dir")
-    return os.path.join(base.rstrip("/"), "termweave-output", name)
+    return os.path.join(stable_folder(spark).rstrip("/"), "termweave-output", job, os.path.basename(source.rstrip("/")))
 
 
 def publish(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
     """Write each table to ``<root>/<name>`` as Parquet, replacing earlier output.
 
-    A rerun after a stop overwrites; it never appends.
+    A rerun after a stop overwrites; it never appends.  A ``violations`` table
+    that an earlier, validated run left is emptied when this run has none, so
+    that it isn't taken for this run's.
     """
     written = {}
+    if tables and "violations" not in tables:
+        empty_stale(next(iter(tables.values())).sparkSession, os.path.join(root, "violations"))
     for name, df in tables.items():
         path = os.path.join(root, name)
         df.write.mode("overwrite").parquet(path)
         written[name] = path
     return written
+
+
+def empty_stale(spark: SparkSession, path: str) -> None:
+    """Replace the rows of an existing table by none."""
+    try:
+        stale = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return
+    spark.createDataFrame([], stale.schema).write.mode("overwrite").parquet(path)

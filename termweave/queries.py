@@ -20,7 +20,9 @@ from termweave import catalogue
 from termweave.functions.codes import default_rewrites
 from termweave.operators import denormalize as dn
 from termweave.operators.overlay import active_release, overlay
+from termweave.functions.lineage import temporary_tables
 from termweave.operators.quality import (
+    enforce,
     slot_catalogue,
     validation_gate as gate_per_slot,
     validation_report as report_violations,
@@ -28,10 +30,12 @@ from termweave.operators.quality import (
 from termweave.operators.restrict import component_ids as components_of
 from termweave.operators.scope import active_concepts as active_ids_of
 from termweave.operators.scope import apply_limit
+from termweave.operators.scope import concept_scope as scope_of
+from termweave.operators.scope import coverage_counts as count_coverage
 from termweave.operators.scope import described_concepts as described_ids_of
 from termweave.plans.prepare import Prepared, denormalize_release, prepare_release
 from termweave.plans.publish import provenance, publish, run_output_root
-from termweave.plans.subsets import filtered_ids, subset_counts, subset_outputs
+from termweave.plans.subsets import filtered_ids, publish_subsets, subset_counts, subset_outputs
 from termweave.plans.subsets import subset_scope as scope_per_request
 from termweave.sources.landed import load_landed
 from termweave.sources.manifest import resolve_manifest
@@ -49,6 +53,12 @@ def _prepared(spark: SparkSession, folder: str, limit: int | None = None) -> Pre
     return prepare_release(_release(spark, folder), limit=limit)
 
 
+def _scope_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The active and the described concepts, whose common ids are the scope."""
+    active = active_release(_release(spark, folder))
+    return active_ids_of(active.concepts), described_ids_of(active.descriptions)
+
+
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "subset_requests.parquet"))
 
@@ -180,12 +190,26 @@ def described_concepts(spark: SparkSession, folder: str) -> DataFrame:
 
 def concept_scope(spark: SparkSession, folder: str) -> DataFrame:
     """Concepts that are active and described in Norwegian."""
-    return _prepared(spark, folder).scope
+    active_ids, described_ids = _scope_sides(spark, folder)
+    return scope_of(described_ids, active_ids)
 
 
 def coverage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes of the active set, the described set and the scope."""
-    return _prepared(spark, folder).coverage()
+    active_ids, described_ids = _scope_sides(spark, folder)
+    return count_coverage(active_ids, described_ids)
+
+
+def untranslated_concepts(spark: SparkSession, folder: str) -> DataFrame:
+    """Active concepts without a Norwegian description, with their English full names.
+
+    A work list for translators: one row per concept and name, and one with a
+    null name for a concept that has none.
+    """
+    active = active_release(_release(spark, folder))
+    concepts = active_ids_of(active.concepts).join(described_ids_of(active.descriptions), "conceptId", "left_anti")
+    names = active.descriptions.where((F.col("lang") == "en") & (F.col("typeId") == "fsn"))
+    return concepts.join(names.select("conceptId", F.col("id").alias("termId"), "term"), "conceptId", "left")
 
 
 def ids_output(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +229,7 @@ def scope_negative_limit(spark: SparkSession, folder: str) -> DataFrame:
 
 def scope_id_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Per subset request, the scope ids its id filter names (limit ignored)."""
-    return filtered_ids(_prepared(spark, folder).scope, _requests(spark, folder))
+    return filtered_ids(concept_scope(spark, folder), _requests(spark, folder))
 
 
 def subset_scope(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,16 +396,20 @@ def denormalize_release_stacked(spark: SparkSession, folder: str) -> DataFrame:
     return _outputs(spark, folder).stacked()
 
 
-def publish_dataset(spark: SparkSession, folder: str) -> DataFrame:
+def publish_dataset(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Publish the outputs of a default run as tables; return the provenance table.
 
     The tables go below the session's shared output folder (see
-    ``plans.publish.run_output_root``), replacing any earlier run.
+    ``plans.publish.run_output_root``), replacing any earlier run.  With
+    ``strict``, a row that breaks an allowed-value rule stops the job before
+    anything is written.
     """
-    outputs = _outputs(spark, folder)
-    prov = provenance(spark, source=folder)
-    root = run_output_root(spark, "publish_dataset")
-    publish({**outputs.as_dict(), "provenance": prov}, root)
+    if strict:
+        enforce(report_violations(_release(spark, folder)))
+    root = run_output_root(spark, "publish_dataset", folder)
+    with temporary_tables():
+        outputs = _outputs(spark, folder)
+        publish({**outputs.as_dict(), "provenance": provenance(spark, source=folder)}, root)
     return spark.read.parquet(os.path.join(root, "provenance"))
 
 
@@ -413,6 +441,14 @@ def subset_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return subset_counts(subset_outputs(_prepared(spark, folder), requests), requests)
 
 
+def subset_extracts_written(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every request's extract; return the rows of each request and table."""
+    requests = _requests(spark, folder)
+    root = run_output_root(spark, "subset_extracts", folder)
+    with temporary_tables():
+        return publish_subsets(subset_outputs(_prepared(spark, folder), requests), requests, root)
+
+
 # -- release files ------------------------------------------------------------
 
 

@@ -8,11 +8,8 @@ quotes are data, an empty field is null, and nothing is trimmed.
 
 from __future__ import annotations
 
-import os
-import re
-from urllib.parse import urlparse
+from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,42 +27,36 @@ TSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "mode": "PERMISSIVE",
+    # Lines with too many or too few fields stop the job; without pruning off, unread columns hide them.
+    "mode": "FAILFAST",
+    "columnPruning": "false",
     "multiLine": "false",
     "encoding": "UTF-8",
 }
 
 
-def _root_path(root: str) -> str:
-    parsed = urlparse(root)
-    path = parsed.path if parsed.scheme else os.path.abspath(root)
-    return path.rstrip("/")
-
-
 def list_release(spark: SparkSession, root: str) -> DataFrame:
-    """``path`` of every non-empty file below ``root``, relative to it.
+    """``path`` of every file below ``root``, relative to it, empty files included.
 
-    The listing is a Spark file scan that reads no file content.
+    A release holds a few dozen files, so the listing runs on the driver.
     """
-    try:
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(root)
-            .select("path")
-        )
-    except AnalysisException as err:
-        raise FileNotFoundError(f"release root not found: {root}") from err
-    prefix = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/]*)?" + re.escape(_root_path(root)) + "/(.*)$"
-    return files.select(F.regexp_extract("path", prefix, 1).alias("path"))
-
-
-def collect_manifest(spark: SparkSession, root: str) -> dict[str, str]:
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    store = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(top):
+        raise FileNotFoundError(f"release root not found: {root}")
+    start = len(store.makeQualified(top).toString().rstrip("/")) + 1
+    found, paths = store.listFiles(top, True), []
+    while found.hasNext():
+        paths.append((found.next().getPath().toString()[start:],))
+    return spark.createDataFrame(paths, "path string")
+
+
+def collect_manifest(spark: SparkSession, root: str, patterns: Mapping[str, str] | None = None) -> dict[str, str]:
     """Slot name to absolute path of its file; raises on a missing or ambiguous slot.
 
     Only the sixteen manifest rows reach the Spark driver.
     """
-    rows = slot_matches(list_release(spark, root)).collect()
+    rows = slot_matches(list_release(spark, root), patterns).collect()
     if all(row["n"] == 0 for row in rows):
         raise FileNotFoundError(f"no snapshot files below {root}")
     missing = sorted(row["slot"] for row in rows if row["n"] == 0)
@@ -77,21 +68,20 @@ def collect_manifest(spark: SparkSession, root: str) -> dict[str, str]:
     return {row["slot"]: f"{root.rstrip('/')}/{row['path']}" for row in rows}
 
 
-def strict_long(column: str, slot: str) -> Column:
-    """Cast text to a long, failing the job on a value that is not an integer."""
+def is_integer(column: str, slot: str) -> Column:
+    """A filter that keeps every row, and fails the job on text that is no integer."""
     raw = F.col(column)
-    value = raw.try_cast("long")
-    bad = raw.isNotNull() & value.isNull()
+    bad = raw.isNotNull() & raw.try_cast("long").isNull()
     message = F.concat(F.lit(f"non-integer {column} in slot {slot}: "), raw)
-    return F.when(bad, F.raise_error(message)).otherwise(value)
+    return F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
 
 
 def read_slot(spark: SparkSession, path: str, slot: str) -> DataFrame:
     """Read one slot file: columns selected by header name, ``active`` as an integer."""
     entity = catalogue.SLOT_BY_NAME[slot].entity
-    raw = spark.read.options(**TSV_OPTIONS).csv(path)
+    raw = spark.read.options(**TSV_OPTIONS).csv(path).where(is_integer("active", slot))
     cols = [
-        strict_long(name, slot).alias(name) if name == "active" else F.col(name).cast("string").alias(name)
+        F.col(name).try_cast("long" if name == "active" else "string").alias(name)
         for name in catalogue.columns_of(entity)
     ]
     return raw.select(*slot_columns(catalogue.SLOT_BY_NAME[slot]), *cols)
@@ -108,9 +98,13 @@ def load_release_files(
     *,
     rewrites: Rewrites | None = None,
     manifest: dict[str, str] | None = None,
+    patterns: Mapping[str, str] | None = None,
 ) -> Release:
-    """Load all sixteen slots from the files below ``root``, decoded, nothing filtered."""
-    manifest = manifest or collect_manifest(spark, root)
+    """Load all sixteen slots from the files below ``root``, decoded, nothing filtered.
+
+    ``patterns`` gives slots other file patterns than the usual ones.
+    """
+    manifest = manifest or collect_manifest(spark, root, patterns)
     tables = {e: finish(scan_entity(spark, manifest, e), e, rewrites) for e in catalogue.ENTITIES}
     return Release(
         concepts=tables[catalogue.CONCEPT],

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave import catalogue
@@ -16,24 +18,29 @@ def candidate_files(paths: DataFrame) -> DataFrame:
     return paths.select("path").where(F.col("path").rlike(SNAPSHOT_FILE)).distinct()
 
 
-def slot_patterns(spark) -> DataFrame:
+def slot_patterns(spark: SparkSession, patterns: Mapping[str, str] | None = None) -> DataFrame:
+    """The pattern of each slot; ``patterns`` replaces those of the slots it names."""
+    own = patterns or {}
+    if unknown := set(own) - {s.name for s in catalogue.SLOTS}:
+        raise ValueError(f"unknown slot(s): {', '.join(sorted(unknown))}")
     return spark.createDataFrame(
-        [(s.name, s.entity, s.pattern) for s in catalogue.SLOTS], "slot string, entity string, pattern string"
+        [(s.name, s.entity, own.get(s.name, s.pattern)) for s in catalogue.SLOTS],
+        "slot string, entity string, pattern string",
     )
 
 
-def slot_matches(paths: DataFrame) -> DataFrame:
+def slot_matches(paths: DataFrame, patterns: Mapping[str, str] | None = None) -> DataFrame:
     """``slot``, ``entity``, ``n`` (matching files) and ``path`` (the smallest match).
 
     The sixteen patterns form a fixed, tiny table, so it is broadcast to the
     substring test; the listing is streamed.
     """
     spark = paths.sparkSession
-    patterns = slot_patterns(spark)
+    wanted = slot_patterns(spark, patterns)
     candidates = candidate_files(paths)
-    matched = candidates.join(F.broadcast(patterns), F.col("path").contains(F.col("pattern")), "inner")
+    matched = candidates.join(F.broadcast(wanted), F.col("path").contains(F.col("pattern")), "inner")
     per_slot = matched.groupBy("slot").agg(F.count(F.lit(1)).alias("n"), F.min("path").alias("path"))
-    return patterns.join(per_slot, "slot", "left").select(
+    return wanted.join(per_slot, "slot", "left").select(
         "slot", "entity", F.coalesce("n", F.lit(0)).alias("n"), "path"
     )
 
@@ -42,12 +49,9 @@ def resolve_manifest(paths: DataFrame) -> DataFrame:
     """``slot`` and ``path`` of its single matching file.
 
     Evaluating the result fails, naming the slot, when a slot has no match
-    or several: the check runs inside the job, so nothing is returned then.
+    or several.  The check is a filter, so it also runs when only some columns
+    or the row count are asked for.
     """
-    m = slot_matches(paths)
-    checked = (
-        F.when(F.col("n") == 1, F.col("path"))
-        .when(F.col("n") == 0, F.raise_error(F.concat(F.lit("no release file for slot "), F.col("slot"))))
-        .otherwise(F.raise_error(F.concat(F.lit("several release files for slot "), F.col("slot"))))
-    )
-    return m.select("slot", checked.alias("path"))
+    fault = F.when(F.col("n") == 0, F.lit("no release file for slot ")).otherwise(F.lit("several release files for slot "))
+    single = F.when(F.col("n") == 1, F.lit(True)).otherwise(F.raise_error(F.concat(fault, F.col("slot"))).cast("boolean"))
+    return slot_matches(paths).where(single).select("slot", "path")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from termweave import catalogue
 from termweave.functions.codes import Rewrites, apply_rewrites
@@ -85,20 +85,19 @@ def stage_release(release: Release, folder: str) -> Release:
     (already decoded); an empty slot reads back as an empty branch.
     """
     spark = release.concepts.sparkSession
-    tables = {}
+    tables: dict[str, DataFrame] = {}
     for entity in catalogue.ENTITIES:
         path = f"{folder.rstrip('/')}/{entity}"
         data_cols = list(catalogue.columns_of(entity))
         release.table(entity).select("slot", *data_cols).write.partitionBy("slot").parquet(path)
-        schema = catalogue.schema_of(entity)
-        parts = []
-        for slot in catalogue.slots_of(entity):
-            try:
-                rows = spark.read.schema(schema).parquet(f"{path}/slot={slot.name}")
-            except AnalysisException:
-                rows = spark.createDataFrame([], schema)
-            parts.append(rows.select(*slot_columns(slot), *data_cols))
-        tables[entity] = stack_slots(parts)
+        schema = StructType([*catalogue.schema_of(entity).fields, StructField("slot", StringType())])
+        staged = spark.read.schema(schema).parquet(path)
+        tables[entity] = stack_slots(
+            [
+                staged.where(F.col("slot") == slot.name).select(*slot_columns(slot), *data_cols)
+                for slot in catalogue.slots_of(entity)
+            ]
+        )
     return Release(
         concepts=tables[catalogue.CONCEPT],
         descriptions=tables[catalogue.DESCRIPTION],
