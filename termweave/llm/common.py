@@ -68,3 +68,8 @@ def running_total(df: DataFrame, keys: list[str], value: Column, spread: Column,
         .withColumn(out, F.coalesce("_offset", F.lit(0)) + F.coalesce("_place", F.lit(0)))
         .drop("_salt", "_value", "_place", "_offset", "__salt", *[f"_{k}" for k in keys])
     )
+
+
+def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of the id, written as text, leaves the remainder ``fold``; null ids count as empty text."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == fold

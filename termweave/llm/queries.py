@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from termweave.llm import decontamination, exact_dedup, sharding, simhash, url_rules
+from pyspark.sql import functions as F
+
+from termweave.llm import (
+    byte_bpe,
+    decontamination,
+    exact_dedup,
+    language_id,
+    language_model,
+    sharding,
+    simhash,
+    toxicity,
+    url_rules,
+)
+from termweave.llm.common import in_fold
 
 #: Host, path and what happens to the addresses below them.
 URL_RULES = (
@@ -27,11 +39,33 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, with digests of its ids and of what they decode to."""
+    vocabulary = byte_bpe.load_vocabulary()
+    encoded = byte_bpe.encode_documents(_table(spark, folder, "documents"), vocabulary)
+    return byte_bpe.decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in two bits or fewer."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), words=3, max_bits=2)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from two thirds of the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    held_out = in_fold(F.col("doc_id"), 3, 1)
+    model = toxicity.train(documents.where(~held_out).join(labels, "doc_id"))
+    scores = toxicity.score_documents(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def even_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Forty equally large shards that keep the copies of a text together."""
     return sharding.shard_documents(_table(spark, folder, "documents"), shards=40)
@@ -43,6 +77,22 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.benchmark_overlaps(documents, benchmark)
 
 
+def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document, learned from four fifths of them."""
+    documents = _table(spark, folder, "documents")
+    held_out = in_fold(F.col("doc_id"), 5, 1)
+    scores = language_model.score_texts(documents, documents.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    documents = _table(spark, folder, "documents")
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    predictions = language_id.predict_languages(documents, language_id.train(documents.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "usual")
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal texts; the document with the largest id of each stays."""
     return exact_dedup.exact_groups(_table(spark, folder, "documents"), keep="largest")
