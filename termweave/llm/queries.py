@@ -11,6 +11,7 @@ from termweave.llm import (
     exact_dedup,
     language_id,
     language_model,
+    repeated_passages,
     sharding,
     simhash,
     toxicity,
@@ -93,6 +94,12 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "usual")
 
 
+def repeated_passage_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones."""
+    cut = repeated_passages.without_repeats(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal texts; the document with the largest id of each stays."""
     return exact_dedup.exact_groups(_table(spark, folder, "documents"), keep="largest")
