@@ -118,6 +118,8 @@ def _raw(value: pa.Scalar) -> np.ndarray:
 def _pack_anchors(source: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The anchors of each batch by bucket, once for each document up to two."""
     for batch in source:
+        if not batch.num_rows:
+            continue
         found = [np.unique(anchors(_raw(raw))[1]) for raw in batch.column(1)]
         hashes, counts = np.unique(np.concatenate(found), return_counts=True)
         hashes = np.repeat(hashes, np.minimum(counts, 2))

@@ -92,7 +92,8 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     that leaves out two of the 64 bits: at most four share one, all of them two
     bits apart at most.  So no link is lost and no large entry is paired up.
     """
-    index = prints.select("fp", F.explode(_half_variants("fp")).alias("entry"))
+    # Each fingerprint becomes 64 entries, so few rows already fill many tasks.
+    index = prints.repartition(partitions(prints), "fp").select("fp", F.explode(_half_variants("fp")).alias("entry"))
     entries = materialize(
         index.groupBy("entry").agg(F.min("fp").alias("a"), F.max("fp").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1"),
         "entries",
