@@ -35,6 +35,8 @@ STEM = 4
 WELL_KNOWN = 30
 #: Likelihoods are compared over passages of this many words, so that length hides nothing.
 PASSAGE = 64
+#: This share of the ordinary texts shows what evidence is usual without toxicity.
+ORDINARY = 0.9
 
 
 def stem(word: str) -> str:
@@ -109,7 +111,11 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     if evidence["toxic"].nunique() < 2:
         model.slope, model.offset = 0.0, -50.0
     else:
-        model.slope, model.offset = _logistic(evidence["evidence"].to_numpy(), evidence["toxic"].to_numpy())
+        values, labels = evidence["evidence"].to_numpy(), evidence["toxic"].to_numpy()
+        # Labels may be wrong.  One that says toxic where the text shows no more than most ordinary
+        # texts do would only flatten the curve.
+        clear = (labels == 0) | (values > np.quantile(values[labels == 0], ORDINARY))
+        model.slope, model.offset = _logistic(values[clear], labels[clear])
     return model
 
 
