@@ -18,14 +18,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    groups = exact_dedup.exact_groups(docs, keep="largest").where("kept")
-    return docs.join(groups.select("doc_id"), "doc_id", "left_semi")
+    return exact_dedup.without_copies(docs, keep="largest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    groups = simhash.near_duplicates(docs, words=3, max_bits=2).where("doc_id = component_id")
-    return docs.join(groups.select("doc_id"), "doc_id", "left_semi")
+    return simhash.without_near_copies(docs, words=3, max_bits=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,6 +70,18 @@ def running_total(df: DataFrame, keys: list[str], value: Column, spread: Column,
     )
 
 
+def keep_listed(docs: DataFrame, kept: DataFrame, id_col: str, digest_col: str, digest: Column) -> DataFrame:
+    """The rows of ``docs`` whose id and text digest stand in ``kept``, one row for each such pair.
+
+    Ids may be null or name several texts, so an id alone would keep too many rows
+    or none.  ``digest`` computes from ``docs`` what ``digest_col`` of ``kept`` holds.
+    """
+    key = lambda of: F.concat_ws(" ", F.col(id_col).cast("long").cast("string"), of.cast("string")).alias("_row_key")
+    listed = kept.select(key(F.col(digest_col)))
+    # A join by sorting leaves the rows dealt out by key, so dropping repeats needs no further shuffle.
+    return docs.select("*", key(digest)).join(listed, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves the remainder ``fold``; null ids count as empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == fold

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.lineage import materialize
-from termweave.llm.common import batches, partitions, tuples
+from termweave.llm.common import batches, keep_listed, partitions, tuples
 
 HEAD_CHARS = 32
 
@@ -65,6 +65,12 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
 
 
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
+    """One row of each text, with all its columns: the one that ``exact_groups`` keeps."""
+    kept = exact_groups(docs, id_col, text_col, keep).where("kept")
+    return keep_listed(docs, kept, id_col, "text_sha256", F.sha2(F.coalesce(text_col, F.lit("")), 256))
+
+
 def _compare_neighbours(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the runs of equal texts; at the end, name the texts at both edges."""
 

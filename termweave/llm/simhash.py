@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from termweave.functions.lineage import discard, materialize
-from termweave.llm.common import partitions
+from termweave.llm.common import keep_listed, partitions
 from termweave.llm.components import component_roots
 
 HASH_SEED = 42
@@ -49,40 +49,59 @@ def fingerprint(text: str | None, words: int) -> int:
 
 
 def add_fingerprint(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """``id, fp`` of every document."""
-    schema = pa.schema([("id", pa.int64()), ("fp", pa.int64())])
+    """``id, digest, fp`` of every document; ``digest`` tells its text from others."""
+    schema = pa.schema([("id", pa.int64()), ("digest", pa.int64()), ("fp", pa.int64())])
 
     def run(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            prints = [fingerprint(t.as_py(), words) for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(prints, pa.int64())], schema=schema)
+            prints = [fingerprint(t.as_py(), words) for t in batch.column(2)]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(prints, pa.int64())], schema=schema)
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, "id long, fp long")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_digest(text_col).alias("digest"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(run, "id long, digest long, fp long")
+
+
+def text_digest(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(text_col, F.lit("")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, max_bits: int = 2) -> DataFrame:
-    """One row per document: ``id_col, fingerprint, component_id``.
+    """One row per document: ``id_col, fingerprint, component_id, kept, text_digest``.
 
     Documents are linked when their fingerprints differ in ``max_bits`` bits (0
     to 2) or fewer; ``component_id`` is the smallest id reachable over links.
     The fingerprint is 16 hex digits.  Null and blank texts have fingerprint
     zero and link like any other.  Rows with a null id take part in links but
     name no component, unless all of a component are null.  Repeated rows stay.
+    ``kept`` marks the document with that smallest id; of rows that share it, the
+    text with the smallest digest.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
     prints = materialize(add_fingerprint(docs, id_col, text_col, words), "prints")
-    smallest = prints.groupBy("fp").agg(F.min("id").alias("least"))
+    first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")
+    smallest = prints.groupBy("fp").agg(F.min(first).alias("least"))
     roots = component_roots(linked_fingerprints(smallest.select("fp"), max_bits))
     named = smallest.join(roots, F.col("fp") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fp"))
     named = named.select("root", F.col("fp").alias("_fp"), "least")
-    components = named.groupBy(F.col("root").alias("_root")).agg(F.min("least").alias("component_id"))
-    named = named.join(components, F.col("root") == F.col("_root")).select("_fp", "component_id")
+    components = named.groupBy(F.col("root").alias("_root")).agg(F.min("least").alias("first"))
+    named = named.join(components, F.col("root") == F.col("_root")).select("_fp", "first")
+    kept = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest"))
     return prints.join(named, F.col("fp") == F.col("_fp")).select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+        F.col("id").alias(id_col),
+        F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+        F.col("first.id").alias("component_id"),
+        kept.alias("kept"),
+        F.col("digest").alias("text_digest"),
     )
 
 
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of each group that ``near_duplicates`` finds, with all its columns."""
+    kept = near_duplicates(docs, id_col, text_col, words, max_bits).where("kept")
+    return keep_listed(docs, kept, id_col, "text_digest", text_digest(text_col))
+
+
 def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Pairs ``a, b`` that link all distinct fingerprints ``fp`` up to ``max_bits`` apart.
 
