@@ -133,8 +133,9 @@ ACCEPTABILITY_CODES = {
     "900000000000548007": "tilrådd",
     "900000000000549004": "akseptabel",
 }
+IS_A = "Is a (attribute)"
 RELATIONSHIP_TYPE_CODES = {
-    "116680003": "Is a (attribute)",
+    "116680003": IS_A,
 }
 
 DECODE_MAPS = {

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from termweave import catalogue
 from termweave.functions.codes import default_rewrites
 from termweave.operators import denormalize as dn
+from termweave.operators.hierarchy import ancestors, is_a_edges
 from termweave.operators.overlay import active_release, overlay
 from termweave.functions.lineage import temporary_tables
 from termweave.operators.quality import (
@@ -49,6 +50,11 @@ def _release(spark: SparkSession, folder: str) -> Release:
     return load_landed(spark, folder)
 
 
+def _every_slot(spark: SparkSession, folder: str) -> Release:
+    """The same rows, for jobs that go through all slots alike."""
+    return load_landed(spark, folder, every_slot=True)
+
+
 def _prepared(spark: SparkSession, folder: str, limit: int | None = None) -> Prepared:
     return prepare_release(_release(spark, folder), limit=limit)
 
@@ -77,22 +83,22 @@ def _texts(release: Release) -> DataFrame:
 
 def decode_text_type(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded text type of every row of the six description and definition slots."""
-    return _texts(_release(spark, folder)).select("slot", "id", "typeId")
+    return _texts(_every_slot(spark, folder)).select("slot", "id", "typeId")
 
 
 def decode_dialect(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded dialect refset of every language member."""
-    return _release(spark, folder).memberships.select("slot", "id", "refsetId")
+    return _every_slot(spark, folder).memberships.select("slot", "id", "refsetId")
 
 
 def decode_acceptability(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded acceptability of every language member."""
-    return _release(spark, folder).memberships.select("slot", "id", "acceptabilityId")
+    return _every_slot(spark, folder).memberships.select("slot", "id", "acceptabilityId")
 
 
 def decode_relationship_type(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded relationship type of every edge of both relationship slots."""
-    return _release(spark, folder).relationships.select("slot", "id", "typeId")
+    return _every_slot(spark, folder).relationships.select("slot", "id", "typeId")
 
 
 def custom_rewrites(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +114,7 @@ def custom_rewrites(spark: SparkSession, folder: str) -> DataFrame:
         **rewrites[catalogue.DESCRIPTION],
         "languageCode": F.lower(F.trim(F.col("languageCode"))),
     }
-    return report_violations(load_landed(spark, folder, rewrites=rewrites))
+    return report_violations(load_landed(spark, folder, rewrites=rewrites, every_slot=True))
 
 
 # -- validation -------------------------------------------------------------
@@ -116,12 +122,12 @@ def custom_rewrites(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every broken allowed-value rule of every row of the sixteen slots."""
-    return report_violations(_release(spark, folder))
+    return report_violations(_every_slot(spark, folder))
 
 
 def validation_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Pass or fail per slot."""
-    return gate_per_slot(spark, report_violations(_release(spark, folder)))
+    return gate_per_slot(spark, report_violations(_every_slot(spark, folder)))
 
 
 # -- overlay and active rows ------------------------------------------------
@@ -212,6 +218,12 @@ def untranslated_concepts(spark: SparkSession, folder: str) -> DataFrame:
     return concepts.join(names.select("conceptId", F.col("id").alias("termId"), "term"), "conceptId", "left")
 
 
+def concept_ancestors(spark: SparkSession, folder: str) -> DataFrame:
+    """All ancestors of every concept in scope, to select whole branches of the terminology."""
+    edges = is_a_edges(active_release(_release(spark, folder)).relationships)
+    return ancestors(concept_scope(spark, folder), edges)
+
+
 def ids_output(spark: SparkSession, folder: str) -> DataFrame:
     """Published ids: scope concept ids with their rank in string order."""
     return _prepared(spark, folder).ids.select("conceptId", "rank")
@@ -405,7 +417,7 @@ def publish_dataset(spark: SparkSession, folder: str, strict: bool = False) -> D
     anything is written.
     """
     if strict:
-        enforce(report_violations(_release(spark, folder)))
+        enforce(report_violations(_every_slot(spark, folder)))
     root = run_output_root(spark, "publish_dataset", folder)
     with temporary_tables():
         outputs = _outputs(spark, folder)

@@ -25,20 +25,42 @@ def _literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _slot_branch(slot: catalogue.Slot) -> str:
-    """SELECT of one slot's rows: literal tags, then the typed file columns."""
-    tags = [("slot", slot.name), ("package", slot.package)]
+def _tags(slot: catalogue.Slot) -> dict[str, object]:
+    """The slot's name and attributes, as every one of its rows carries them."""
+    tags: dict[str, object] = {"slot": slot.name, "package": slot.package}
     if slot.entity in (catalogue.DESCRIPTION, catalogue.DEFINITION, catalogue.LANGUAGE):
-        tags += [("lang", slot.lang), ("grp", slot.group)]
+        tags |= {"lang": slot.lang, "grp": slot.group}
     if slot.entity == catalogue.LANGUAGE:
-        tags += [("dialect", slot.dialect), ("is_gp", slot.is_gp)]
-    cols = [f"{_literal(value)} AS {name}" for name, value in tags] + [
-        f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
-        for f in catalogue.schema_of(slot.entity).fields
-    ]
+        tags |= {"dialect": slot.dialect, "is_gp": slot.is_gp}
+    return tags
+
+
+def _file_columns(entity: str) -> list[str]:
+    return [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in catalogue.schema_of(entity).fields]
+
+
+def _slot_branch(slot: catalogue.Slot) -> str:
+    """SELECT of one slot's rows: literal tags, then the typed file columns."""
+    cols = [f"{_literal(value)} AS {name}" for name, value in _tags(slot).items()] + _file_columns(slot.entity)
     return f"SELECT {', '.join(cols)} FROM {{landed}} WHERE contains(source_file, {_literal(slot.pattern)})"
 
 
+def scan_landed_entity(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """The rows of ``read_landed_entity`` in a single scan, for jobs that need every slot.
+
+    Each line is compared with all patterns at once, so filters on a slot are
+    not pushed down to the scan.
+    """
+    slots = catalogue.slots_of(entity)
+    known = [
+        "named_struct(" + ", ".join(f"'{k}', {_literal(v)}" for k, v in {"pattern": s.pattern, **_tags(s)}.items()) + ")"
+        for s in slots
+    ]
+    tagged = f"SELECT *, explode(filter(array({', '.join(known)}), s -> contains(source_file, s.pattern))) AS _tag FROM {{landed}}"
+    cols = [f"_tag.{name} AS {name}" for name in _tags(slots[0])] + _file_columns(entity)
+    return spark.sql(f"SELECT {', '.join(cols)} FROM ({tagged})", landed=spark.read.parquet(path))
+
+
 def read_landed_entity(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """Rows of ``entity``'s slots from one landed table, typed and tagged.
 
@@ -67,18 +89,22 @@ def load_landed(
     *,
     paths: dict[str, str] | None = None,
     rewrites: Rewrites | None = None,
+    every_slot: bool = False,
 ) -> Release:
     """Load all sixteen slots from landed tables, decoded, nothing filtered.
 
     Give either ``folder`` (holding ``concept_snapshot.parquet`` and the
-    other landed tables) or an explicit ``paths`` mapping per entity.
+    other landed tables) or an explicit ``paths`` mapping per entity.  Set
+    ``every_slot`` for a job that goes through all slots alike: it then scans
+    each table once instead of once per slot.
     """
+    read = scan_landed_entity if every_slot else read_landed_entity
     if paths is None:
         if folder is None:
             raise ValueError("give a folder or explicit paths")
         paths = landed_paths(folder)
     tables = {
-        entity: finish(read_landed_entity(spark, paths[entity], entity), entity, rewrites)
+        entity: finish(read(spark, paths[entity], entity), entity, rewrites)
         for entity in catalogue.ENTITIES
     }
     return Release(
