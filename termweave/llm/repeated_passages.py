@@ -2,13 +2,15 @@
 
 Every run of 50 bytes holds an anchor: its 24-byte string with the smallest
 hash, which equal runs share at the same place.  Only anchors of several
-documents can lie in a repeated run.  Their surroundings are brought together by
-anchor, and each run around them is compared with those of earlier documents.
+documents can lie in a repeated run.  The windows of text around them are brought
+together and lined up by anchor.  A positional Burrows-Wheeler transform of the
+windows then yields all runs that several of them share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,9 @@ RUN = 50
 ANCHOR = 24
 SIDE = RUN - ANCHOR
 MIX = np.uint64(0x9E3779B97F4A7C15)
+LAST = np.iinfo(np.int64).max
+#: Windows that a task compares at once, about 400 bytes each.
+BLOCK = 100_000
 #: Table sizes up to which a side is sent to every executor, 8 bytes a row; larger ones are joined.
 RESIDENT_KEYS = 10_000_000
 
@@ -59,14 +64,13 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``id_col, n_bytes, n_removed, n_spans, kept`` of every row; ``kept`` holds the bytes that stay.
 
     A byte goes if a run of 50 bytes around it also starts in a document with a
-    smaller id.  Runs are compared as the texts came in, by 64-bit hashes, and
+    smaller id.  Runs are compared byte by byte as the texts came in, and
     never cross documents.  ``n_spans`` counts the gaps.  A null text counts as
     empty.  Rows that repeat an id and a text get equal results; a null id counts
     as larger than any other.
     """
-    last = np.iinfo(np.int64).max
     rows = docs.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(last)).alias("doc"), F.coalesce(text_col, F.lit("")).cast("binary").alias("raw")
+        F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST))).alias("doc"), F.coalesce(text_col, F.lit("")).cast("binary").alias("raw")
     )
     # Later copies of a whole text go entirely and need no closer look.
     texts = rows.select("doc", F.sha2("raw", 256).alias("sha"), F.octet_length("raw").alias("n"))
@@ -88,7 +92,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     held = np.sort(shared.toArrow().column("anchor").to_numpy()) if shared.count() <= RESIDENT_KEYS else None
     known = docs.sparkSession.sparkContext.broadcast(held)
-    around = single.mapInArrow(lambda b: _surroundings(b, known.value), "anchor long, doc long, place int, size int, around binary")
+    around = single.mapInArrow(lambda b: _surroundings(b, known.value), "anchor long, doc long, place int, around binary")
     if held is None:
         around = around.join(shared, "anchor", "left_semi")
     spans = (
@@ -148,7 +152,11 @@ def _in_several(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(source: Iterable[pa.RecordBatch], known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Each shared anchor with all bytes that a run around it can reach."""
+    """Each shared anchor with all bytes that a run around it can reach.
+
+    The last two bytes of ``around`` say how many of these the text has before
+    the anchor, and how many from there on.
+    """
     reach = np.arange(-SIDE, RUN)
     for batch in source:
         for doc, value in zip(batch.column(0), batch.column(1), strict=True):
@@ -159,56 +167,90 @@ def _surroundings(source: Iterable[pa.RecordBatch], known: np.ndarray | None) ->
                 here = known[at] == hashes if len(known) else np.zeros(len(hashes), dtype=bool)
                 places, hashes = places[here], hashes[here]
             if len(places):
-                bytes_around = np.pad(raw, (SIDE, RUN))[places[:, None] + SIDE + reach]
+                text = np.pad(raw, (SIDE, RUN))[places[:, None] + SIDE + reach]
+                inside = np.stack((np.minimum(places, SIDE), np.minimum(len(raw) - places, RUN)), axis=1)
                 columns = [
                     pa.array(hashes),
                     pa.array(np.full(len(places), doc.as_py())),
                     pa.array(places, pa.int32()),
-                    pa.array(np.full(len(places), len(raw)), pa.int32()),
-                    pa.array([row.tobytes() for row in bytes_around], pa.binary()),
+                    pa.array([row.tobytes() for row in np.hstack((text, inside.astype(np.uint8)))], pa.binary()),
                 ]
-                yield pa.record_batch(columns, names=["anchor", "doc", "place", "size", "around"])
+                yield pa.record_batch(columns, names=["anchor", "doc", "place", "around"])
 
 
 def _repeated_runs(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches whose runs an earlier document holds.
 
-    Rows come by anchor and then by document.  An anchor may fill many batches:
-    of those before, only its different runs and their first documents are held.
+    Rows come by anchor and then by document.  An anchor may fill many blocks:
+    of those before, only windows with a run that was new are held.  Blocks are
+    at least as long as what is held, so no window is compared too often.
     """
-    seen, owners, current = np.zeros(0, np.uint64), np.zeros(0, np.int64), None
-    for batch in source:
-        if not batch.num_rows:
-            continue
-        anchor, doc, place, size = (batch.column(i).to_numpy() for i in range(4))
-        text = np.frombuffer(b"".join(batch.column(4).to_pylist()), dtype=np.uint8).reshape(-1, SIDE + RUN)
-        power, sums = np.uint64(1), [np.zeros(len(text), np.uint64)]
-        for column in text.T:
-            sums.append(sums[-1] * MIX + column + np.uint64(1))
-        for _ in range(RUN):
-            power = np.uint64(int(power) * int(MIX) & (1 << 64) - 1)
-        hashes = np.stack([_mixed(sums[j + RUN] - sums[j] * power) for j in range(SIDE + 1)], axis=1)
-        starts = place[:, None] - SIDE + np.arange(SIDE + 1)
-        valid = (starts >= 0) & (starts + RUN <= size[:, None])
-        flat, docs = hashes[valid], np.broadcast_to(doc[:, None], valid.shape)[valid]
-        if anchor[0] != current:
-            seen, owners = seen[:0], owners[:0]
-        pool, holders = np.concatenate((seen, flat)), np.concatenate((owners, docs))
-        order = np.lexsort((holders, pool))
-        pool, holders = pool[order], holders[order]
-        new = np.concatenate(([True], pool[1:] != pool[:-1])) if len(pool) else np.zeros(0, bool)
-        pool, holders = pool[new], holders[new]
-        gone = np.zeros(valid.shape, dtype=bool)
-        gone[valid] = holders[np.searchsorted(pool, flat)] < docs
-        current = anchor[-1]
-        own = np.isin(pool, hashes[anchor == current][valid[anchor == current]]) | np.isin(pool, seen if anchor[0] == current else seen[:0])
-        seen, owners = pool[own], holders[own]
-        edges = np.diff(np.pad(gone, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-        row, begin = np.nonzero(edges == 1)
-        end = np.nonzero(edges == -1)[1]
-        first = place[row] - SIDE + begin
-        columns = [pa.array(doc[row]), pa.array(first, pa.int32()), pa.array(first + end - begin + RUN - 1, pa.int32())]
-        yield pa.record_batch(columns, names=["doc", "start", "stop"])
+    held, waiting = [], []
+    rows = lambda parts: sum(part.num_rows for part in parts)
+    for batch in chain(source, [None]):
+        if batch is not None:
+            waiting.append(batch)
+        if rows(waiting) >= (1 if batch is None else max(BLOCK, rows(held))):
+            spans, held = _compare(pa.Table.from_batches(held + waiting), rows(held))
+            waiting = []
+            yield spans
+
+
+def _compare(table: pa.Table, old: int) -> tuple[pa.RecordBatch, list[pa.RecordBatch]]:
+    """Repeated stretches of the rows from ``old`` on, and the rows that later ones must be compared with."""
+    anchor, doc, place = (table.column(i).to_numpy() for i in range(3))
+    around = table.column(3).combine_chunks().dictionary_encode()
+    which = around.indices.to_numpy()
+    windows = np.frombuffer(b"".join(around.dictionary.to_pylist()), dtype=np.uint8).reshape(-1, SIDE + RUN + 2)
+    starts = np.arange(SIDE + 1)
+    inside = windows[:, -2:].astype(np.int64)
+    whole = (starts >= SIDE - inside[:, :1]) & (starts + RUN <= SIDE + inside[:, 1:])
+    first = np.unique(which, return_index=True)[1]  # rows are sorted by document
+    holders = first_holders(windows[:, :-2], doc[first], whole)
+
+    new = whole & (holders == doc[first][:, None])
+    open_rows = np.sort(first[new.any(axis=1) & (anchor[first] == anchor[-1])])
+    gone = whole[which[old:]] & (holders[which[old:]] < doc[old:, None])
+    edges = np.diff(np.pad(gone, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+    row, begin = np.nonzero(edges == 1)
+    end = np.nonzero(edges == -1)[1]
+    start = place[old:][row] - SIDE + begin
+    columns = [pa.array(doc[old:][row]), pa.array(start, pa.int32()), pa.array(start + end - begin + RUN - 1, pa.int32())]
+    return pa.record_batch(columns, names=["doc", "start", "stop"]), table.take(pa.array(open_rows)).to_batches()
+
+
+def first_holders(windows: np.ndarray, docs: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """The smallest document with the same run, for each window and each start of a run in it.
+
+    ``whole`` marks the runs that lie within their text; others hold nothing.
+
+    The windows are ordered by their bytes from some column on.  A stable sort by
+    the column before extends all groups of equal beginnings backwards at once.
+    What neighbours have in common grows by one byte, or starts again from none,
+    and is followed up to the length of a run.
+    """
+    count = len(windows)
+    columns = np.ascontiguousarray(windows.T)
+    holders = np.full(whole.shape, LAST)
+    order = np.arange(count)
+    common = np.zeros(count + 1, dtype=np.uint8)  # with the window before; one more ends the last range
+    for at in reversed(range(len(columns))):
+        byte = columns[at][order]
+        moved = np.argsort(byte, kind="stable")
+        byte, order = byte[moved], order[moved]
+        shared = common[moved]
+        # Windows that come together share the least of what those between them shared.
+        apart = np.flatnonzero(np.diff(moved) > 1) + 1
+        if len(apart):
+            ranges = np.stack((moved[apart - 1] + 1, moved[apart] + 1), axis=1).ravel()
+            shared[apart] = np.minimum.reduceat(common, ranges)[::2]
+        common[1:count] = np.where(byte[1:] == byte[:-1], np.minimum(shared[1:], RUN - 1) + 1, 0)
+        if at <= SIDE:
+            differs = common[:count] < RUN
+            held = np.where(whole[order, at], docs[order], LAST)
+            least = np.minimum.reduceat(held, np.flatnonzero(differs))
+            holders[order, at] = least[np.cumsum(differs) - 1]
+    return holders
 
 
 def _cut(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -117,3 +118,22 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     jobs = (exact_dedup.exact_groups, simhash.near_duplicates, sharding.shard_documents, repeated_passages.without_repeats)
     assert [job(none).count() for job in jobs] == [0, 0, 0, 0]
+
+
+def test_runs_are_compared_block_by_block(monkeypatch):
+    """Windows of one anchor in many blocks, against a dictionary of all runs."""
+    monkeypatch.setattr(repeated_passages, "BLOCK", 7)
+    rng = random.Random(5)
+    side, run = repeated_passages.SIDE, repeated_passages.RUN
+    sides = [(bytes(rng.choices(b"ab", k=side)), bytes(rng.choices(b"ab", k=side))) for _ in range(6)]
+    batches, first, expected = [], {}, set()
+    for doc in range(90):
+        left, right = rng.choice(sides)[0][rng.randrange(side) :], rng.choice(sides)[1][: rng.randrange(side + 1)]
+        text = left + b"x" * repeated_passages.ANCHOR + right
+        for start in range(len(text) - run + 1):
+            if first.setdefault(text[start : start + run], doc) < doc:
+                expected |= {(doc, at) for at in range(start, start + run)}
+        window = text.rjust(side + len(text) - len(left), b"\0").ljust(side + run, b"\0") + bytes([len(left), len(text) - len(left)])
+        batches.append(pa.record_batch([[1], [doc], [len(left)], [window]], names=["anchor", "doc", "place", "around"]))
+    found = [row for batch in repeated_passages._repeated_runs(batches) for row in batch.to_pylist()]
+    assert expected and {(r["doc"], at) for r in found for at in range(r["start"], r["stop"])} == expected
