@@ -1,7 +1,7 @@
 """Text probabilities from a weighted backoff automaton over words.
 
-The automaton has one state for each frequent word and a root.  An arc from a
-state adds the smoothed probability of a following word.  Where there is none, a
+The automaton has one state for each word of the corpus and a root.  An arc from
+a state adds the discounted probability of a word that was seen to follow.  A
 failure arc leads to the root, which knows every word of the corpus and keeps
 some probability for new ones.  Each text is read once from left to right.
 """
@@ -21,8 +21,12 @@ from termweave.functions.lineage import discard, materialize
 
 END = b"\n"  # no word holds white space
 DISCOUNT = 0.75
-#: Word counts that every executor holds: about 12 bytes each.
+#: Words that every executor holds: about 16 bytes each.
 RESIDENT_WORDS = 8_000_000
+#: Arcs that every executor holds: about 12 bytes each.
+RESIDENT_PAIRS = 4_000_000
+#: An odd multiplier that tells the first word of a pair from the second.
+FIRST = np.int64(0x1E3779B97F4A7C15)
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -32,22 +36,29 @@ def token_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words)).view(np.int64)
 
 
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each pair of word hashes."""
+    return first * FIRST + second
+
+
 @dataclass
 class BackoffAutomaton:
-    """Counts of resident words, and the arcs between the frequent ones.
+    """The words and arcs that executors hold; ``complete`` and ``all_pairs`` say whether these are all.
 
-    ``states`` are the hashes of the frequent words, ``arcs`` the discounted
-    probabilities from one to the next, and ``fail`` the weight of each state's
-    failure arc.
+    ``hashes`` are the words, ``counts`` how often each occurs, and ``followers``
+    how many different words come after it.  ``pairs`` are the keys of the arcs,
+    and ``pair_counts`` how often each pair occurs.
     """
 
     tokens: int
     distinct: int
     hashes: np.ndarray
     counts: np.ndarray
-    states: np.ndarray
-    arcs: np.ndarray
-    fail: np.ndarray
+    followers: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
+    complete: bool = True
+    all_pairs: bool = True
 
     def root(self, counts: np.ndarray) -> np.ndarray:
         """The root's probability of words with these counts; 0 is a new word."""
@@ -58,21 +69,39 @@ class BackoffAutomaton:
         """Probabilities with half a count added to each word and to one unknown word."""
         return (counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
 
-    def read(self, text: str | None, complete: bool) -> tuple[int, int, float, float, list[int]]:
-        """Tokens, known tokens, base and model log10 probability, and words to look up elsewhere."""
-        hashes = token_hashes(text)
-        at, held = _find(self.hashes, hashes)
+    def follow(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Of each word after another: its count, its probability, what to look up elsewhere, and the failure path's weight.
+
+        The probability leaves out arcs that aren't held.  ``second`` is looked up
+        where ``known`` is false, and the pair where ``open_pair`` is true.  The
+        weight is the probability by way of the root, times the count of ``first``.
+        """
+        at, held = _find(self.hashes, second)
+        before, started = _find(self.hashes, first)
         counts = np.where(held, self.counts[at], 0).astype(np.int64)
-        state, frequent = _find(self.states, hashes)
-        start, started = _find(self.states, np.array([xxh64_intdigest(END)], dtype=np.uint64).view(np.int64))
-        before = np.concatenate((start, state[:-1]))
-        carried = np.concatenate((started, frequent[:-1]))
-        weight = np.where(carried, self.fail[before], 1.0)
-        arcs = np.where(carried & frequent, self.arcs[before, state], 0.0)
-        here = held | complete
-        chance = np.where(here, arcs + weight * self.root(counts), weight)
-        base = np.where(here, self.base(counts), 1.0)
-        return len(hashes), int((counts > 0).sum()), float(np.log10(base).sum()), float(np.log10(chance).sum()), hashes[~here].tolist()
+        starts = np.where(started, self.counts[before], 0).astype(np.int64)
+        freed = DISCOUNT * np.where(starts > 0, self.followers[before], 0)
+        root = self.root(counts)
+        arc, counted = _find(self.pairs, pair_keys(first, second))
+        kept = np.where(counted, self.pair_counts[arc] - DISCOUNT, 0.0)
+        chance = np.where(starts > 0, (kept + freed * root) / np.maximum(starts, 1), root)
+        known = held | self.complete
+        both = known & (started | self.complete)
+        open_pair = held & started & ~counted & (not self.all_pairs)
+        return counts, chance, known, both, open_pair, freed * root
+
+    def read(self, text: str | None) -> tuple[int, int, float, float, tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+        """Tokens, known tokens, base and model log10 probability, and pairs to look up elsewhere.
+
+        Pairs of held words come with the weight of their failure path, others with both words.
+        """
+        second = token_hashes(text)
+        first = np.concatenate((second[-1:], second[:-1]))
+        counts, chance, known, both, open_pair, weight = self.follow(first, second)
+        keys = pair_keys(first, second)
+        base, score = np.log10(self.base(counts[known])).sum(), np.log10(chance[both]).sum()
+        others = (keys[~both], first[~both], second[~both])
+        return len(second), int((counts > 0).sum()), float(base), float(score), (keys[open_pair], weight[open_pair]), others
 
 
 def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,9 +109,19 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == wanted
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``hash, n`` of every word in the column ``text``, the end of each text included."""
-    return texts.mapInArrow(_count_words, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``pair, first, n`` of all neighbouring words in the column ``text``.
+
+    The end of a text follows its last word and comes before its first, so each
+    word is the first of as many pairs as it has occurrences.
+    """
+    counted = texts.mapInArrow(_count_pairs, "pair long, first long, n long")
+    return counted.groupBy("pair").agg(F.first("first").alias("first"), F.sum("n").alias("n"))
+
+
+def count_words(pairs: DataFrame) -> DataFrame:
+    """``hash, n, followers`` of every word: how often it occurs, and how many different words come next."""
+    return pairs.groupBy(F.col("first").alias("hash")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("followers"))
 
 
 def score_texts(
@@ -90,51 +129,70 @@ def score_texts(
     training: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    state_words: int = 1000,
     resident_words: int = RESIDENT_WORDS,
+    resident_pairs: int = RESIDENT_PAIRS,
 ) -> DataFrame:
     """``id_col, n_tokens, n_known, train_tokens, base_score, score`` of every row of ``docs``.
 
-    The model counts all words of all rows of ``training``; the ``state_words``
-    most frequent ones become states.  ``score`` is the log10 probability of the
-    whole text, ``base_score`` that of single words with half a count added.  A
-    null text counts as empty, so its end is its only token.  Repeated rows and
-    null ids stay.  Without training rows every word is new.
+    The model counts all words and all pairs of neighbouring words of all rows of
+    ``training``.  ``score`` is the log10 probability of the whole text,
+    ``base_score`` that of single words with half a count added.  A null text
+    counts as empty, so its end is its only token.  Repeated rows and null ids
+    stay.  Without training rows every word is new.
 
-    The counts of the most frequent words are sent to every executor.  Where a
-    corpus has more words than ``resident_words``, the rest are joined by Spark.
+    The counts of the most frequent words and pairs are sent to every executor.
+    Where a corpus has more than ``resident_words`` or ``resident_pairs``, the
+    rest are joined by Spark, with the same result.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    corpus = training.select(F.col(text_col).alias("text"))
-    counts = materialize(count_words(corpus), "counts")
-    totals = counts.agg(F.count(F.lit(1)).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
-    complete = totals["distinct"] <= resident_words
-    least = 1 if complete else _least_count(counts, resident_words)
-    model = docs.sparkSession.sparkContext.broadcast(
-        _build(corpus, counts.where(F.col("n") >= least), totals["tokens"], totals["distinct"], state_words)
-    )
+    pairs = materialize(count_pairs(training.select(F.col(text_col).alias("text"))), "pairs")
+    words = materialize(count_words(pairs), "words")
+    totals = words.agg(
+        F.count(F.lit(1)).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("followers"), F.lit(0)).alias("pairs")
+    ).first()
+    least = 1 if totals["distinct"] <= resident_words else _least_count(words, resident_words)
+    least_pair = 1 if totals["pairs"] <= resident_pairs else _least_count(pairs, resident_pairs)
+    held = build(words.where(F.col("n") >= least), pairs.where(F.col("n") >= least_pair), totals["tokens"], totals["distinct"])
+    held.complete, held.all_pairs = least == 1, least_pair == 1
+    model = docs.sparkSession.sparkContext.broadcast(held)
 
     def run(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
+        types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         for batch in source:
-            rows = [model.value.read(text.as_py(), complete) for text in batch.column(1)]
+            if not batch.num_rows:
+                continue
+            rows = [model.value.read(text.as_py()) for text in batch.column(1)]
             columns = [pa.array([row[i] for row in rows], t) for i, t in enumerate(types)]
-            yield pa.record_batch([batch.column(0), *columns], names=["id", "n_tokens", "n_known", "base_score", "score", "others"])
+            columns += [_lists([row[4] for row in rows], ["pair", "weight"]), _lists([row[5] for row in rows], ["pair", "first", "second"])]
+            yield pa.record_batch([batch.column(0), *columns], names=["id", "n_tokens", "n_known", "base_score", "score", "pairs", "others"])
 
     read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, f"id {kind}, n_tokens long, n_known long, base_score double, score double, others array<long>"
+        run,
+        f"id {kind}, n_tokens long, n_known long, base_score double, score double, "
+        "pairs array<struct<pair: long, weight: double>>, others array<struct<pair: long, first: long, second: long>>",
     )
-    if not complete:
-        read = _add_others(read, counts.where(F.col("n") < least), totals["tokens"], totals["distinct"])
-    else:
-        discard(counts)
+    if not (held.complete and held.all_pairs):
+        rows = materialize(read.withColumn("row", F.monotonically_increasing_id()), "read")
+        more = _arcs(rows, pairs.where(F.col("n") < least_pair))
+        if not held.complete:
+            more = more.union(_others(rows, words, pairs, held, least))
+        read = materialize(_add(rows, more), "scores")
+        discard(rows)
+    discard(pairs, words)
     return read.select(
         F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(totals["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 
+def _lists(rows: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.ListArray:
+    """One list of structs for each row, from its columns."""
+    ends = np.cumsum([0] + [len(row[0]) for row in rows])
+    columns = [pa.array(np.concatenate(column)) for column in zip(*rows, strict=True)]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, names=names))
+
+
 def _least_count(counts: DataFrame, bound: int) -> int:
-    """The smallest power of two such that at most ``bound`` words occur so often."""
+    """The smallest power of two such that at most ``bound`` rows have so high an ``n``."""
     sizes = {r["p"]: r["n"] for r in counts.groupBy(F.floor(F.log2("n")).alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()}
     power = max(sizes) + 1
     while sum(n for p, n in sizes.items() if p >= power - 1) <= bound:
@@ -142,71 +200,71 @@ def _least_count(counts: DataFrame, bound: int) -> int:
     return 2**power
 
 
-def _add_others(read: DataFrame, counts: DataFrame, tokens: int, distinct: int) -> DataFrame:
-    """Add what the root says about the words that the executors don't hold."""
-    rows = materialize(read.withColumn("row", F.monotonically_increasing_id()), "read")
-    seen = F.coalesce("n", F.lit(0))
-    unseen = DISCOUNT * distinct / max(tokens, 1)
-    root = F.when(seen > 0, (seen - DISCOUNT) / tokens).otherwise(unseen)
-    base = (seen + 0.5) / (tokens + 0.5 * (distinct + 1))
-    others = (
-        rows.select(F.col("row").alias("_row"), F.explode("others").alias("hash"))
-        .join(counts, "hash", "left")
-        .groupBy("_row")
-        .agg(F.count_if(seen > 0).alias("_known"), F.sum(F.log10(base)).alias("_base"), F.sum(F.log10(root)).alias("_score"))
+def _arcs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """What the arcs that executors don't hold add between words that they hold."""
+    found = rows.select("row", F.inline("pairs")).join(pairs.select("pair", "n"), "pair")
+    more = F.log10(1 + (F.col("n") - DISCOUNT) / F.col("weight"))
+    return found.select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), more.alias("score"))
+
+
+def _others(rows: DataFrame, words: DataFrame, pairs: DataFrame, model: BackoffAutomaton, least: int) -> DataFrame:
+    """What the model says where executors don't hold both words; those they hold occur ``least`` times or more."""
+    found = (
+        rows.select("row", F.inline("others"))
+        .join(words.select(F.col("hash").alias("first"), F.col("n").alias("starts"), "followers"), "first", "left")
+        .join(words.select(F.col("hash").alias("second"), F.col("n").alias("seen")), "second", "left")
+        .join(pairs.select("pair", "n"), "pair", "left")
+        .withColumn("seen", F.coalesce("seen", F.lit(0)))
     )
-    add = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
-    return rows.join(others, F.col("row") == F.col("_row"), "left").select(
+    seen, starts = F.col("seen"), F.col("starts")
+    root = F.when(seen > 0, (seen - DISCOUNT) / model.tokens).otherwise(DISCOUNT * model.distinct / model.tokens)
+    kept = F.coalesce(F.col("n") - DISCOUNT, F.lit(0.0))
+    chance = F.when(starts > 0, (kept + DISCOUNT * F.col("followers") * root) / starts).otherwise(root)
+    base = F.when(seen < least, F.log10((seen + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))).otherwise(0.0)
+    return found.select("row", ((seen > 0) & (seen < least)).cast("int").alias("known"), base.alias("base"), F.log10(chance).alias("score"))
+
+
+def _add(rows: DataFrame, more: DataFrame) -> DataFrame:
+    """The rows with the sums of ``more`` added to them."""
+    sums = more.groupBy(F.col("row").alias("_row")).agg(*[F.sum(c).alias(f"_{c}") for c in ("known", "base", "score")])
+    add = lambda column, extra: (F.col(column) + F.coalesce(extra, F.lit(0))).alias(column)
+    return rows.drop("pairs", "others").join(sums, F.col("row") == F.col("_row"), "left").select(
         "id", "n_tokens", add("n_known", "_known"), add("base_score", "_base"), add("score", "_score")
     )
 
 
-def _count_words(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts by task, added up whenever many hashes are held."""
+def _count_pairs(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts by task, added up whenever many pairs are held."""
     held, size = [], 0
 
     def added() -> pa.RecordBatch:
-        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch([pa.array(hashes), pa.array(counts.astype(np.int64))], names=["hash", "n"])
+        second = np.concatenate(held)
+        # Each text ends with the same token, which also comes before the first word of the next.
+        first = np.concatenate((second[-1:], second[:-1]))
+        keys, at, counts = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+        return pa.record_batch([pa.array(keys), pa.array(first[at]), pa.array(counts.astype(np.int64))], names=["pair", "first", "n"])
 
     for batch in source:
         for text in batch.column(0):
             held.append(token_hashes(text.as_py()))
             size += len(held[-1])
-            if size > 8_000_000:
+            if size > 4_000_000:
                 yield added()
                 held, size = [], 0
     if held:
         yield added()
 
 
-def _build(corpus: DataFrame, resident: DataFrame, tokens: int, distinct: int, state_words: int) -> BackoffAutomaton:
-    table = resident.toArrow()
-    hashes, counts = table.column("hash").to_numpy(), table.column("n").to_numpy()
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
-    if not len(hashes):
-        none = np.zeros(1, dtype=np.int64)
-        return BackoffAutomaton(tokens, distinct, none, none, none, np.zeros((1, 1)), np.ones(1))
-    top = np.sort(np.lexsort((hashes, -counts))[:state_words])
-    states = hashes[top]
-    pairs = corpus.mapInArrow(lambda b: _count_pairs(b, states), "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    arcs = np.zeros(len(states) ** 2)
-    arcs[pairs.column("pair").to_numpy()] = np.maximum(pairs.column("n").to_numpy() - DISCOUNT, 0)
-    arcs = arcs.reshape(len(states), -1) / counts[top][:, None]
-    narrow = np.uint32 if counts.max() < 1 << 32 else np.int64
-    return BackoffAutomaton(tokens, distinct, hashes, counts.astype(narrow), states, arcs, 1 - arcs.sum(axis=1))
-
-
-def _count_pairs(source: Iterable[pa.RecordBatch], states: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """How often one state's word follows another's; the text's end comes before its first word."""
-    size = len(states)
-    counts = np.zeros(size * size, dtype=np.int64)
-    for batch in source:
-        for text in batch.column(0):
-            hashes = token_hashes(text.as_py())
-            at, held = _find(states, np.concatenate((hashes[-1:], hashes)))
-            both = held[:-1] & held[1:]
-            np.add.at(counts, at[:-1][both] * size + at[1:][both], 1)
-    pairs = np.flatnonzero(counts)
-    yield pa.record_batch([pa.array(pairs, pa.int32()), pa.array(counts[pairs])], names=["pair", "n"])
+def build(words: DataFrame, pairs: DataFrame, tokens: int, distinct: int) -> BackoffAutomaton:
+    """The automaton that holds these words and pairs."""
+    hashes, counts, followers = _sorted(words.select("hash", "n", "followers"))
+    return BackoffAutomaton(tokens, distinct, hashes, counts, followers, *_sorted(pairs.select("pair", "n")))
+
+
+def _sorted(table: DataFrame) -> list[np.ndarray]:
+    """The columns in order of the first; one row of zeros if there is none."""
+    keys, *counts = (column.to_numpy() for column in table.toArrow().columns)
+    if not len(keys):
+        return [np.zeros(1, dtype=np.int64) for _ in (keys, *counts)]
+    order = np.argsort(keys)
+    return [keys[order], *(c[order].astype(np.uint32 if c.max() < 1 << 32 else np.int64) for c in counts)]

@@ -58,18 +58,45 @@ def test_language_model(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     counts = Counter(w for t in texts[:4] for w in [*(t or "").lower().split(), "\n"])
     total, distinct = sum(counts.values()), len(counts)
-    both = [language_model.score_texts(docs, docs.where("doc_id < 4"), resident_words=n).collect() for n in (100, 2)]
-    for found in both:
+    pairs = Counter(p for t in texts[:4] for w in [["\n", *(t or "").lower().split(), "\n"]] for p in zip(w, w[1:]))
+    followers = Counter(first for first, _ in pairs)
+
+    def chance(first, second):
+        root = (counts[second] - 0.75 if second in counts else 0.75 * distinct) / total
+        if first not in counts:
+            return root
+        return (max(pairs[first, second] - 0.75, 0) + 0.75 * followers[first] * root) / counts[first]
+
+    bounds = [(100, 100), (100, 2), (100, 0), (2, 100), (2, 2), (0, 0)]
+    for words_held, pairs_held in bounds:
+        found = language_model.score_texts(docs, docs.where("doc_id < 4"), resident_words=words_held, resident_pairs=pairs_held).collect()
+        assert len(found) == len(texts)
         for r in found:
             words = [*(texts[r.doc_id] or "").lower().split(), "\n"]
             base = sum(log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words)
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
             assert abs(r.base_score - base) < 1e-9 and r.score < 0
+            assert abs(r.score - sum(log10(chance(*p)) for p in zip(["\n", *words], words))) < 1e-9
     # From each state, the known words and one new word share a probability of one.
-    corpus = docs.where("doc_id < 4").select("text")
-    model = language_model._build(corpus, language_model.count_words(corpus), total, distinct, 10)
-    root = model.root(np.append(model.counts.astype(int), 0))
-    assert np.allclose(model.arcs.sum(axis=1) + model.fail * root.sum(), 1)
+    arcs = language_model.count_pairs(docs.where("doc_id < 4").select("text"))
+    model = language_model.build(language_model.count_words(arcs), arcs, total, distinct)
+    for state in model.hashes:
+        following = np.append(model.hashes, 12345)
+        assert np.isclose(model.follow(np.full(len(following), state), following)[1].sum(), 1)
+
+
+def test_language_model_counts_pairs_of_rare_words(spark):
+    common = " ".join(f"w{i}" for i in range(1100))
+    training = spark.createDataFrame([(i, common) for i in range(3)] + [(3, "rare pair"), (4, "other thing")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "rare pair"), (2, "rare thing")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, training).collect()}
+    assert scores[1] > scores[2] + 1
+
+
+def test_language_model_without_training_rows(spark):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    (row,) = language_model.score_texts(docs, docs.limit(0)).collect()
+    assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (3, 0, 0, 0.0)
 
 
 def test_toxicity_on_texts_not_seen_in_training(spark):
