@@ -67,11 +67,16 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smaller id.  Runs are compared byte by byte as the texts came in, and
     never cross documents.  ``n_spans`` counts the gaps.  A null text counts as
     empty.  Rows that repeat an id and a text get equal results; a null id counts
-    as larger than any other.
+    as larger than any other.  Different texts under one id, or without one, take
+    nothing from each other.
     """
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST))).alias("doc"), F.coalesce(text_col, F.lit("")).cast("binary").alias("raw")
     )
+    # Where an id names several texts, a digest tells these apart; elsewhere it would only take room.
+    digest = F.xxhash64("raw")
+    named = rows.groupBy("doc").agg(F.min(digest).alias("least"), F.max(digest).alias("most"))
+    rows = rows.withColumn("text", F.lit(0).cast("long") if named.where("least < most").isEmpty() else digest)
     # Later copies of a whole text go entirely and need no closer look.
     texts = rows.select("doc", F.sha2("raw", 256).alias("sha"), F.octet_length("raw").alias("n"))
     first = texts.where(F.col("n") >= RUN).groupBy(F.col("sha").alias("_sha")).agg(F.min("doc").alias("first"), F.max("doc").alias("latest"))
@@ -80,7 +85,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     small = copies.count() * 8 <= RESIDENT_KEYS
     same = (F.col("doc") == F.col("_doc")) & (F.sha2("raw", 256) == F.col("sha"))
-    single = rows.join(F.broadcast(copies) if small else copies, same, "left_anti").select("doc", "raw")
+    single = rows.join(F.broadcast(copies) if small else copies, same, "left_anti").select("doc", "raw", "text")
 
     buckets = 4 * partitions(docs)
     shared = materialize(
@@ -92,21 +97,21 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     held = np.sort(shared.toArrow().column("anchor").to_numpy()) if shared.count() <= RESIDENT_KEYS else None
     known = docs.sparkSession.sparkContext.broadcast(held)
-    around = single.mapInArrow(lambda b: _surroundings(b, known.value), "anchor long, doc long, place int, around binary")
+    around = single.mapInArrow(lambda b: _surroundings(b, known.value), "anchor long, doc long, place int, around binary, text long")
     if held is None:
         around = around.join(shared, "anchor", "left_semi")
     spans = (
         around.repartition(partitions(docs), "anchor")
         .sortWithinPartitions("anchor", "doc")
-        .mapInArrow(_repeated_runs, "doc long, start int, stop int")
-        .groupBy(F.col("doc").alias("_doc"))
+        .mapInArrow(_repeated_runs, "doc long, text long, start int, stop int")
+        .groupBy(F.col("doc").alias("_doc"), F.col("text").alias("_text"))
         .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     )
     whole = F.broadcast(copies) if small else copies
-    marked = rows.join(whole.withColumn("copy", F.lit(True)), same, "left").select("id", "doc", "raw", "copy")
+    marked = rows.join(whole.withColumn("copy", F.lit(True)), same, "left").select("id", "doc", "text", "raw", "copy")
     kind = docs.schema[id_col].dataType.simpleString()
     result = materialize(
-        marked.join(spans, F.col("doc") == F.col("_doc"), "left")
+        marked.join(spans, (F.col("doc") == F.col("_doc")) & (F.col("text") == F.col("_text")), "left")
         .select("id", "raw", "copy", "starts", "stops")
         .mapInArrow(_cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"),
         "kept",
@@ -159,7 +164,7 @@ def _surroundings(source: Iterable[pa.RecordBatch], known: np.ndarray | None) ->
     """
     reach = np.arange(-SIDE, RUN)
     for batch in source:
-        for doc, value in zip(batch.column(0), batch.column(1), strict=True):
+        for doc, value, digest in zip(*batch.columns, strict=True):
             raw = _raw(value)
             places, hashes = anchors(raw)
             if known is not None and len(places):
@@ -174,8 +179,9 @@ def _surroundings(source: Iterable[pa.RecordBatch], known: np.ndarray | None) ->
                     pa.array(np.full(len(places), doc.as_py())),
                     pa.array(places, pa.int32()),
                     pa.array([row.tobytes() for row in np.hstack((text, inside.astype(np.uint8)))], pa.binary()),
+                    pa.array(np.full(len(places), digest.as_py())),
                 ]
-                yield pa.record_batch(columns, names=["anchor", "doc", "place", "around"])
+                yield pa.record_batch(columns, names=["anchor", "doc", "place", "around", "text"])
 
 
 def _repeated_runs(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,8 +221,9 @@ def _compare(table: pa.Table, old: int) -> tuple[pa.RecordBatch, list[pa.RecordB
     row, begin = np.nonzero(edges == 1)
     end = np.nonzero(edges == -1)[1]
     start = place[old:][row] - SIDE + begin
-    columns = [pa.array(doc[old:][row]), pa.array(start, pa.int32()), pa.array(start + end - begin + RUN - 1, pa.int32())]
-    return pa.record_batch(columns, names=["doc", "start", "stop"]), table.take(pa.array(open_rows)).to_batches()
+    text = table.column(4).to_numpy()[old:][row]
+    columns = [pa.array(doc[old:][row]), pa.array(text), pa.array(start, pa.int32()), pa.array(start + end - begin + RUN - 1, pa.int32())]
+    return pa.record_batch(columns, names=["doc", "text", "start", "stop"]), table.take(pa.array(open_rows)).to_batches()
 
 
 def first_holders(windows: np.ndarray, docs: np.ndarray, whole: np.ndarray) -> np.ndarray:

@@ -102,6 +102,16 @@ def test_repeated_passages(docs, rows):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
+def test_repeated_passages_of_texts_without_an_id_of_their_own(spark):
+    rng = random.Random(11)
+    make = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    shared, own = make(80), [make(n) for n in (400, 5, 60, 300, 20)]
+    texts = [(1, shared), (None, own[0] + shared), (None, own[1] + shared), (None, own[2]), (5, own[3] + shared), (5, own[4] + shared), (5, None)]
+    found = repeated_passages.without_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    kept = [(1, shared), (None, own[0]), (None, own[1]), (None, own[2]), (5, own[3]), (5, own[4]), (5, "")]
+    assert Counter((r.doc_id, bytes(r.kept).decode()) for r in found) == Counter(kept)
+
+
 def test_shards_are_even_and_keep_copies_together(docs, rows):
     found = sharding.shard_documents(docs, shards=4).collect()
     slots = defaultdict(list)
@@ -134,6 +144,6 @@ def test_runs_are_compared_block_by_block(monkeypatch):
             if first.setdefault(text[start : start + run], doc) < doc:
                 expected |= {(doc, at) for at in range(start, start + run)}
         window = text.rjust(side + len(text) - len(left), b"\0").ljust(side + run, b"\0") + bytes([len(left), len(text) - len(left)])
-        batches.append(pa.record_batch([[1], [doc], [len(left)], [window]], names=["anchor", "doc", "place", "around"]))
+        batches.append(pa.record_batch([[1], [doc], [len(left)], [window], [0]], names=["anchor", "doc", "place", "around", "text"]))
     found = [row for batch in repeated_passages._repeated_runs(batches) for row in batch.to_pylist()]
     assert expected and {(r["doc"], at) for r in found for at in range(r["start"], r["stop"])} == expected
