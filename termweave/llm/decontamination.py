@@ -19,7 +19,10 @@ from termweave.functions.lineage import discard, materialize
 #: equal words under one of these masks.
 MASKS = ("11111", "111011", "11010011")
 WINDOW = 13
-MIN_WORDS = 8
+#: Shorter items match nothing.
+MIN_WORDS = 5
+#: Items of fewer words than this must stand in a document word for word.
+MIN_INEXACT = 8
 #: Seeds that are broadcast at once, about 10 MB; larger benchmarks take several passes.
 SEEDS_PER_PASS = 200_000
 
@@ -45,8 +48,8 @@ def benchmark_overlaps(
     are equal word for word; the masks find all such passages from 0.8 on.
     ``equal_words`` is the largest count of equal words in such a run.
 
-    Items of fewer than 8 words are too short to tell a leak from chance and
-    match nothing.  Null and empty texts match nothing.  Repeated documents or
+    Items of 5 to 7 words match only where all their words are equal.  Shorter
+    ones can't tell a leak from chance and match nothing.  Null and empty texts match nothing.  Repeated documents or
     items give one row for each pair of ids; null ids are kept as they are.
     """
     items = materialize(
@@ -117,9 +120,10 @@ def _matches(words: DataFrame, items: DataFrame, similarity: float) -> DataFrame
         return F.aggregate(F.sequence(start, start + length - 1), F.lit(0), lambda total, at: total + same(at))
 
     best = F.max(F.array_max(F.transform(starts, equal_from))).alias("equal")
+    least = F.when(F.col("length") < MIN_INEXACT, F.col("length")).otherwise(F.col("length") * similarity)
     return (
         hits.groupBy("id", "text_hash", "item_id", length.alias("length"))
         .agg(best)
-        .where(F.col("equal") >= F.col("length") * similarity)
+        .where(F.col("equal") >= least)
         .select("id", "text_hash", "item_id", "equal")
     )

@@ -39,6 +39,14 @@ def test_benchmark_overlaps(spark):
     assert {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_short_benchmark_items_match_word_for_word(spark):
+    texts = {1: "x a b c d e y", 2: "x a b c other e y", 3: "p q r s t u v", 4: "p q r s t u other", 5: "k l m n"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "A b c d e"), (2, "p q r s t u v"), (3, "k l m n")], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.equal_words) for r in found} == {(1, 1, 5), (3, 2, 7)}
+
+
 def test_tokens_equal_the_library_and_decode(spark):
     vocabulary = byte_bpe.load_vocabulary()
     whole = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
