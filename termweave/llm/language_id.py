@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
@@ -70,20 +70,17 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", clusters: int = 4, sample_rows: int = 4000) -> LanguageModel:
-    """Cluster a sample of about ``sample_rows`` labelled texts, spread evenly over the languages.
+    """Cluster a sample of at most ``sample_rows`` labelled texts, spread evenly over the languages.
 
-    The sample is drawn by a hash of the text.  Rows with a null language and
-    texts without letters are left out.  Without any, every text is ``und``.
+    The sample is drawn by a hash of the text, and equal texts of a language count
+    once.  Rows with a null language and texts without letters are left out.
+    Without any, every text is ``und``.
     """
     rows = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not sizes:
-        return LanguageModel([], np.ones(BUCKETS), np.zeros((0, BUCKETS)), np.zeros(0))
-    shares = [(lang, sample_rows / len(sizes) / n) for lang, n in sizes.items()]
-    wanted = labelled.sparkSession.createDataFrame(shares, "_lang string, share double")
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    sample = rows.join(wanted, (F.col("lang") == F.col("_lang")) & drawn).select("lang", "text")
+    sample = draw(rows, sample_rows)
     found = [(r["lang"], np.frombuffer(r["counts"], dtype=np.float32)) for r in sample.mapInArrow(_count, "lang string, counts binary").collect()]
+    if not found:
+        return LanguageModel([], np.ones(BUCKETS), np.zeros((0, BUCKETS)), np.zeros(0))
     found.sort(key=lambda row: (row[0], row[1].tobytes()))
     holding = sum((counts > 0).astype(float) for _, counts in found)
     model = LanguageModel([], np.log((1 + len(found)) / (1 + holding)) + 0.1, np.zeros((0, BUCKETS)), np.zeros(0))
@@ -101,6 +98,18 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", c
     return model
 
 
+def draw(rows: DataFrame, sample_rows: int) -> DataFrame:
+    """``lang, text`` of different texts: ``sample_rows`` at most, or one for each language if these are more."""
+    rows = rows.withColumn("digest", F.xxhash64("text"))
+    sizes = {r["lang"]: r["n"] for r in rows.select("lang", "digest").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    each = max(1, sample_rows // max(len(sizes), 1))
+    wanted = rows.sparkSession.createDataFrame([(lang, each / n) for lang, n in sizes.items()], "_lang string, share double")
+    drawn = F.pmod("digest", F.lit(1_000_000)) < F.col("share") * 1_000_000
+    texts = rows.join(F.broadcast(wanted), (F.col("lang") == F.col("_lang")) & drawn).groupBy("lang", "digest").agg(F.max("text").alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("digest"))
+    return texts.withColumn("place", place).where(F.col("place") <= each).select("lang", "text")
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, lang_pred, score, usual`` of every row.
 

@@ -131,3 +131,12 @@ def test_languages_not_seen_in_training(spark):
     docs = spark.createDataFrame(tests, "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang_pred for r in language_id.predict_languages(docs, model).collect()}
     assert found == {i: lang for i, _, lang in tests}
+
+
+def test_copies_count_once_for_their_language(spark):
+    rows = [(f"{a}{b} und {b}{a}", lang) for lang in ("de", "en") for a in "abcdefgh" for b in "rstuvw"]
+    copies = [("the same text again", "en")]
+    once, often = (spark.createDataFrame(rows + copies * n, "text string, lang string") for n in (1, 300))
+    assert np.allclose(language_id.train(once).centroids, language_id.train(often).centroids)
+    drawn = [tuple(r) for r in language_id.draw(often, 60).collect()]
+    assert 0 < len(drawn) <= 60 and len(set(drawn)) == len(drawn)
