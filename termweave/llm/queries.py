@@ -9,8 +9,10 @@ from termweave.llm import (
     byte_bpe,
     decontamination,
     exact_dedup,
+    importance_sampling,
     language_id,
     language_model,
+    license_notices,
     repeated_passages,
     sharding,
     simhash,
@@ -27,6 +29,12 @@ URL_RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
+#: Phrases that name or reserve rights without granting a license in full.
+LICENSE_PHRASES = (
+    license_notices.Notice("cc-by", "cc by"),
+    license_notices.Notice("gpl", "general public license"),
+    license_notices.Notice("reserved", "all rights reserved"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +111,28 @@ def repeated_passage_cuts(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal texts; the document with the largest id of each stays."""
     return exact_dedup.exact_groups(_table(spark, folder, "documents"), keep="largest")
+
+
+def license_notices_found(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices of each document, and where three common phrases stand."""
+    found = license_notices.find_notices(_table(spark, folder, "documents"), (*LICENSE_PHRASES, *license_notices.NOTICES))
+    phrases = F.array(*[F.lit(notice.label) for notice in LICENSE_PHRASES])
+    base = F.filter("matches", lambda m: F.array_contains(phrases, m["label"]))
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    starts = F.transform("base", lambda m: m["start"].cast("long"))
+    return found.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(F.col("base")).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["likeness"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark."""
+    documents, benchmark = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    return importance_sampling.resample(documents, benchmark, percent=25)
