@@ -4,267 +4,145 @@ The automaton has one state for each word of the corpus and a root.  An arc from
 a state adds the discounted probability of a word that was seen to follow.  A
 failure arc leads to the root, which knows every word of the corpus and keeps
 some probability for new ones.  Each text is read once from left to right.
+
+No task holds the automaton: packs of texts ask for the arcs and states they need.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from termweave.functions.lineage import discard, materialize
+from termweave.llm.packs import PACK_BYTES, PARCEL, RANGE_BYTES, add_up, key_ranges, pack_texts, parcels, read_answers, unpack
 
 END = b"\n"  # no word holds white space
 DISCOUNT = 0.75
-#: Words that every executor holds: about 16 bytes each.
-RESIDENT_WORDS = 8_000_000
-#: Arcs that every executor holds: about 12 bytes each.
-RESIDENT_PAIRS = 4_000_000
 #: An odd multiplier that tells the first word of a pair from the second.
-FIRST = np.int64(0x1E3779B97F4A7C15)
+FIRST = np.uint64(0x1E3779B97F4A7C15)
 
 
 def token_hashes(text: str | None) -> np.ndarray:
     """The words of a text, A-Z lower-cased, and the end of the text, as 64-bit hashes."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     words.append(END)
-    return np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words)).view(np.int64)
-
-
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for each pair of word hashes."""
-    return first * FIRST + second
-
-
-@dataclass
-class BackoffAutomaton:
-    """The words and arcs that executors hold; ``complete`` and ``all_pairs`` say whether these are all.
-
-    ``hashes`` are the words, ``counts`` how often each occurs, and ``followers``
-    how many different words come after it.  ``pairs`` are the keys of the arcs,
-    and ``pair_counts`` how often each pair occurs.
-    """
-
-    tokens: int
-    distinct: int
-    hashes: np.ndarray
-    counts: np.ndarray
-    followers: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
-    complete: bool = True
-    all_pairs: bool = True
-
-    def root(self, counts: np.ndarray) -> np.ndarray:
-        """The root's probability of words with these counts; 0 is a new word."""
-        unseen = DISCOUNT * self.distinct / max(self.tokens, 1) if self.distinct else 1.0
-        return np.where(counts > 0, (counts - DISCOUNT) / max(self.tokens, 1), unseen)
+    return np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        """Probabilities with half a count added to each word and to one unknown word."""
-        return (counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
 
-    def follow(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of each word after another: its count, its probability, what to look up elsewhere, and the failure path's weight.
+def base_chance(counts: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
+    """Probabilities of single words, with half a count added to each and to one unknown word."""
+    return (counts + 0.5) / (tokens + 0.5 * (distinct + 1))
 
-        The probability leaves out arcs that aren't held.  ``second`` is looked up
-        where ``known`` is false, and the pair where ``open_pair`` is true.  The
-        weight is the probability by way of the root, times the count of ``first``.
-        """
-        at, held = _find(self.hashes, second)
-        before, started = _find(self.hashes, first)
-        counts = np.where(held, self.counts[at], 0).astype(np.int64)
-        starts = np.where(started, self.counts[before], 0).astype(np.int64)
-        freed = DISCOUNT * np.where(starts > 0, self.followers[before], 0)
-        root = self.root(counts)
-        arc, counted = _find(self.pairs, pair_keys(first, second))
-        kept = np.where(counted, self.pair_counts[arc] - DISCOUNT, 0.0)
-        chance = np.where(starts > 0, (kept + freed * root) / np.maximum(starts, 1), root)
-        known = held | self.complete
-        both = known & (started | self.complete)
-        open_pair = held & started & ~counted & (not self.all_pairs)
-        return counts, chance, known, both, open_pair, freed * root
 
-    def read(self, text: str | None) -> tuple[int, int, float, float, tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
-        """Tokens, known tokens, base and model log10 probability, and pairs to look up elsewhere.
+def root_chance(counts: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
+    """The root's probability of words with these counts; 0 is a new word."""
+    unseen = DISCOUNT * distinct / max(tokens, 1) if distinct else 1.0
+    return np.where(counts > 0, (counts - DISCOUNT) / max(tokens, 1), unseen)
 
-        Pairs of held words come with the weight of their failure path, others with both words.
-        """
-        second = token_hashes(text)
-        first = np.concatenate((second[-1:], second[:-1]))
-        counts, chance, known, both, open_pair, weight = self.follow(first, second)
-        keys = pair_keys(first, second)
-        base, score = np.log10(self.base(counts[known])).sum(), np.log10(chance[both]).sum()
-        others = (keys[~both], first[~both], second[~both])
-        return len(second), int((counts > 0).sum()), float(base), float(score), (keys[open_pair], weight[open_pair]), others
 
+def arc_chance(pairs: np.ndarray, states: np.ndarray, followers: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """The probability of a word after another.
 
-def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
-    return at, table[at] == wanted
-
-
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """``pair, first, n`` of all neighbouring words in the column ``text``.
-
-    The end of a text follows its last word and comes before its first, so each
-    word is the first of as many pairs as it has occurrences.
+    ``pairs`` is how often the two were seen together, ``states`` how often the first
+    was seen, ``followers`` how many different words came after it, and ``root`` the
+    second's probability at the root, where the failure arc leads.
     """
-    counted = texts.mapInArrow(_count_pairs, "pair long, first long, n long")
-    return counted.groupBy("pair").agg(F.first("first").alias("first"), F.sum("n").alias("n"))
-
-
-def count_words(pairs: DataFrame) -> DataFrame:
-    """``hash, n, followers`` of every word: how often it occurs, and how many different words come next."""
-    return pairs.groupBy(F.col("first").alias("hash")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("followers"))
+    seen = np.maximum(pairs - DISCOUNT, 0) + DISCOUNT * followers * root
+    return np.where(states > 0, seen / np.maximum(states, 1), root)
 
 
 def score_texts(
     docs: DataFrame,
-    training: DataFrame,
+    learned: Column,
     id_col: str = "doc_id",
     text_col: str = "text",
-    resident_words: int = RESIDENT_WORDS,
-    resident_pairs: int = RESIDENT_PAIRS,
+    pack_bytes: int = PACK_BYTES,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """``id_col, n_tokens, n_known, train_tokens, base_score, score`` of every row of ``docs``.
 
-    The model counts all words and all pairs of neighbouring words of all rows of
-    ``training``.  ``score`` is the log10 probability of the whole text,
-    ``base_score`` that of single words with half a count added.  A null text
-    counts as empty, so its end is its only token.  Repeated rows and null ids
-    stay.  Without training rows every word is new.
-
-    The counts of the most frequent words and pairs are sent to every executor.
-    Where a corpus has more than ``resident_words`` or ``resident_pairs``, the
-    rest are joined by Spark, with the same result.
+    The model counts all words and all pairs of neighbouring words of the rows where
+    ``learned`` is true.  ``score`` is the log10 probability of the whole text,
+    ``base_score`` that of single words with half a count added.  A null text counts
+    as empty, so its end is its only token.  Repeated rows and null ids stay.  Without
+    rows to learn from every word is new.  A text of any length is read whole, by one
+    task.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    pairs = materialize(count_pairs(training.select(F.col(text_col).alias("text"))), "pairs")
-    words = materialize(count_words(pairs), "words")
-    totals = words.agg(
-        F.count(F.lit(1)).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("followers"), F.lit(0)).alias("pairs")
-    ).first()
-    least = 1 if totals["distinct"] <= resident_words else _least_count(words, resident_words)
-    least_pair = 1 if totals["pairs"] <= resident_pairs else _least_count(pairs, resident_pairs)
-    held = build(words.where(F.col("n") >= least), pairs.where(F.col("n") >= least_pair), totals["tokens"], totals["distinct"])
-    held.complete, held.all_pairs = least == 1, least_pair == 1
-    model = docs.sparkSession.sparkContext.broadcast(held)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
+    packs = materialize(pack_texts(rows, pack_bytes=pack_bytes), "packs")
+    ranges = key_ranges(packs, range_bytes)
 
-    def run(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
+    def ask_pairs(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            if not batch.num_rows:
-                continue
-            rows = [model.value.read(text.as_py()) for text in batch.column(1)]
-            columns = [pa.array([row[i] for row in rows], t) for i, t in enumerate(types)]
-            columns += [_lists([row[4] for row in rows], ["pair", "weight"]), _lists([row[5] for row in rows], ["pair", "first", "second"])]
-            yield pa.record_batch([batch.column(0), *columns], names=["id", "n_tokens", "n_known", "base_score", "score", "pairs", "others"])
-
-    read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run,
-        f"id {kind}, n_tokens long, n_known long, base_score double, score double, "
-        "pairs array<struct<pair: long, weight: double>>, others array<struct<pair: long, first: long, second: long>>",
-    )
-    if not (held.complete and held.all_pairs):
-        rows = materialize(read.withColumn("row", F.monotonically_increasing_id()), "read")
-        more = _arcs(rows, pairs.where(F.col("n") < least_pair))
-        if not held.complete:
-            more = more.union(_others(rows, words, pairs, held, least))
-        read = materialize(_add(rows, more), "scores")
-        discard(rows)
-    discard(pairs, words)
-    return read.select(
-        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(totals["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"
+            for pack, held in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                texts = Pack(held)
+                yield parcels(pack, texts.pairs, texts.count(texts.pair_at)[None], ranges)
+
+    def ask_words(held: pa.Table, pairs: pa.Table) -> pa.Table:
+        texts = Pack(held["rows"][0])
+        # Each pair is marked in one pack, which counts it for its first word.
+        _, marks = read_answers(pairs)
+        followers = np.bincount(texts.first_of_pairs(), weights=marks, minlength=len(texts.words))
+        return pa.Table.from_batches([parcels(held["pack"][0].as_py(), texts.words, np.vstack([texts.count(texts.word_at), followers]), ranges)])
+
+    pairs = materialize(add_up(packs.select("pack", "rows").mapInArrow(ask_pairs, PARCEL)), "pairs")
+    asked = packs.groupBy("pack").cogroup(pairs.groupBy("pack")).applyInArrow(ask_words, PARCEL)
+    words = materialize(add_up(asked), "words")
+    totals = words.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct")).first()
+
+    def score(held: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, of_words = Pack(held["rows"][0]), answers["of_words"].to_numpy()
+        known, followers, _ = read_answers(answers.filter(pa.array(of_words)))[:, texts.word_at]
+        together, _ = read_answers(answers.filter(pa.array(~of_words)))[:, texts.pair_at]
+        chance = arc_chance(together, np.roll(known, 1), np.roll(followers, 1), root_chance(known, *totals))
+        by_text = lambda values: np.add.reduceat(values, texts.starts)
+        columns = [np.diff(texts.starts, append=len(known)), by_text((known > 0).astype(np.int64))]
+        scores = [by_text(np.log10(base_chance(known, *totals))), by_text(np.log10(chance))]
+        return pa.table([texts.ids, *columns, *scores], names=["id", "n_tokens", "n_known", "base_score", "score"])
+
+    answers = words.select("pack", "part", "counts", F.lit(True).alias("of_words")).union(
+        pairs.select("pack", "part", "counts", F.lit(False).alias("of_words"))
     )
-
-
-def _lists(rows: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.ListArray:
-    """One list of structs for each row, from its columns."""
-    ends = np.cumsum([0] + [len(row[0]) for row in rows])
-    columns = [pa.array(np.concatenate(column)) for column in zip(*rows, strict=True)]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, names=names))
-
-
-def _least_count(counts: DataFrame, bound: int) -> int:
-    """The smallest power of two such that at most ``bound`` rows have so high an ``n``."""
-    sizes = {r["p"]: r["n"] for r in counts.groupBy(F.floor(F.log2("n")).alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    power = max(sizes) + 1
-    while sum(n for p, n in sizes.items() if p >= power - 1) <= bound:
-        power -= 1
-    return 2**power
-
-
-def _arcs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """What the arcs that executors don't hold add between words that they hold."""
-    found = rows.select("row", F.inline("pairs")).join(pairs.select("pair", "n"), "pair")
-    more = F.log10(1 + (F.col("n") - DISCOUNT) / F.col("weight"))
-    return found.select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), more.alias("score"))
-
-
-def _others(rows: DataFrame, words: DataFrame, pairs: DataFrame, model: BackoffAutomaton, least: int) -> DataFrame:
-    """What the model says where executors don't hold both words; those they hold occur ``least`` times or more."""
-    found = (
-        rows.select("row", F.inline("others"))
-        .join(words.select(F.col("hash").alias("first"), F.col("n").alias("starts"), "followers"), "first", "left")
-        .join(words.select(F.col("hash").alias("second"), F.col("n").alias("seen")), "second", "left")
-        .join(pairs.select("pair", "n"), "pair", "left")
-        .withColumn("seen", F.coalesce("seen", F.lit(0)))
+    scored = materialize(
+        packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(
+            score, f"id {kind}, n_tokens long, n_known long, base_score double, score double"
+        ),
+        "scores",
     )
-    seen, starts = F.col("seen"), F.col("starts")
-    root = F.when(seen > 0, (seen - DISCOUNT) / model.tokens).otherwise(DISCOUNT * model.distinct / model.tokens)
-    kept = F.coalesce(F.col("n") - DISCOUNT, F.lit(0.0))
-    chance = F.when(starts > 0, (kept + DISCOUNT * F.col("followers") * root) / starts).otherwise(root)
-    base = F.when(seen < least, F.log10((seen + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))).otherwise(0.0)
-    return found.select("row", ((seen > 0) & (seen < least)).cast("int").alias("known"), base.alias("base"), F.log10(chance).alias("score"))
-
-
-def _add(rows: DataFrame, more: DataFrame) -> DataFrame:
-    """The rows with the sums of ``more`` added to them."""
-    sums = more.groupBy(F.col("row").alias("_row")).agg(*[F.sum(c).alias(f"_{c}") for c in ("known", "base", "score")])
-    add = lambda column, extra: (F.col(column) + F.coalesce(extra, F.lit(0))).alias(column)
-    return rows.drop("pairs", "others").join(sums, F.col("row") == F.col("_row"), "left").select(
-        "id", "n_tokens", add("n_known", "_known"), add("base_score", "_base"), add("score", "_score")
+    discard(packs, pairs, words)
+    return scored.select(
+        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(totals["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 
-def _count_pairs(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts by task, added up whenever many pairs are held."""
-    held, size = [], 0
-
-    def added() -> pa.RecordBatch:
-        second = np.concatenate(held)
-        # Each text ends with the same token, which also comes before the first word of the next.
-        first = np.concatenate((second[-1:], second[:-1]))
-        keys, at, counts = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
-        return pa.record_batch([pa.array(keys), pa.array(first[at]), pa.array(counts.astype(np.int64))], names=["pair", "first", "n"])
-
-    for batch in source:
-        for text in batch.column(0):
-            held.append(token_hashes(text.as_py()))
-            size += len(held[-1])
-            if size > 4_000_000:
-                yield added()
-                held, size = [], 0
-    if held:
-        yield added()
-
-
-def build(words: DataFrame, pairs: DataFrame, tokens: int, distinct: int) -> BackoffAutomaton:
-    """The automaton that holds these words and pairs."""
-    hashes, counts, followers = _sorted(words.select("hash", "n", "followers"))
-    return BackoffAutomaton(tokens, distinct, hashes, counts, followers, *_sorted(pairs.select("pair", "n")))
+class Pack:
+    """The words of one pack of texts, and the pairs of neighbours.
 
+    ``words`` and ``pairs`` are distinct keys in order; ``word_at`` and ``pair_at``
+    say which of them stands at each token.  Every text ends with the same token,
+    which also comes before the first word of a text.
+    """
 
-def _sorted(table: DataFrame) -> list[np.ndarray]:
-    """The columns in order of the first; one row of zeros if there is none."""
-    keys, *counts = (column.to_numpy() for column in table.toArrow().columns)
-    if not len(keys):
-        return [np.zeros(1, dtype=np.int64) for _ in (keys, *counts)]
-    order = np.argsort(keys)
-    return [keys[order], *(c[order].astype(np.uint32 if c.max() < 1 << 32 else np.int64) for c in counts)]
+    def __init__(self, rows: pa.Scalar) -> None:
+        self.ids, texts, learned = unpack(rows).columns
+        tokens = [token_hashes(text.as_py()) for text in texts]
+        sizes = [len(t) for t in tokens]
+        self.starts = np.cumsum(sizes) - sizes
+        self.learned = np.repeat(learned.to_numpy(zero_copy_only=False), sizes)
+        second = np.concatenate(tokens)
+        self.words, self.word_at = np.unique(second, return_inverse=True)
+        self.pairs, self._pair, self.pair_at = np.unique(np.roll(second, 1) * FIRST + second, return_index=True, return_inverse=True)
+
+    def count(self, places: np.ndarray) -> np.ndarray:
+        """How often each key stands in texts to learn from."""
+        return np.bincount(places[self.learned], minlength=int(places.max()) + 1)
+
+    def first_of_pairs(self) -> np.ndarray:
+        """Which word each pair begins with."""
+        return np.roll(self.word_at, 1)[self._pair]

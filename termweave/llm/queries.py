@@ -90,7 +90,7 @@ def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of each document, learned from four fifths of them."""
     documents = _table(spark, folder, "documents")
     held_out = in_fold(F.col("doc_id"), 5, 1)
-    scores = language_model.score_texts(documents, documents.where(~held_out))
+    scores = language_model.score_texts(documents, learned=~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

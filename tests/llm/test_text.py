@@ -6,6 +6,7 @@ from math import log10
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 
 from termweave.llm import byte_bpe, decontamination, language_id, language_model, toxicity, url_rules
 
@@ -62,11 +63,12 @@ def test_tokens_equal_the_library_and_decode(spark):
 
 
 def test_language_model(spark):
-    texts = ["a b a b", "A b c", "", None, "new words here"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    counts = Counter(w for t in texts[:4] for w in [*(t or "").lower().split(), "\n"])
+    texts = ["a b a b", "A b c", "", None, "new words here", "a b " * 200, "a b " * 200]
+    docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, learned int")
+    read = lambda text: [*(text or "").lower().split(), "\n"]
+    counts = Counter(w for t in texts[:4] for w in read(t))
     total, distinct = sum(counts.values()), len(counts)
-    pairs = Counter(p for t in texts[:4] for w in [["\n", *(t or "").lower().split(), "\n"]] for p in zip(w, w[1:]))
+    pairs = Counter(p for t in texts[:4] for w in [["\n", *read(t)]] for p in zip(w, w[1:]))
     followers = Counter(first for first, _ in pairs)
 
     def chance(first, second):
@@ -75,36 +77,32 @@ def test_language_model(spark):
             return root
         return (max(pairs[first, second] - 0.75, 0) + 0.75 * followers[first] * root) / counts[first]
 
-    bounds = [(100, 100), (100, 2), (100, 0), (2, 100), (2, 2), (0, 0)]
-    for words_held, pairs_held in bounds:
-        found = language_model.score_texts(docs, docs.where("doc_id < 4"), resident_words=words_held, resident_pairs=pairs_held).collect()
-        assert len(found) == len(texts)
+    # From each state, the known words and one new word share a probability of one.
+    assert all(np.isclose(sum(chance(state, w) for w in [*counts, "new"]), 1) for state in counts)
+    for pack_bytes, range_bytes in [(1 << 20, 1 << 20), (1, 1 << 20), (8, 3)]:
+        found = language_model.score_texts(docs.repartition(2), F.col("doc_id") < 4, pack_bytes=pack_bytes, range_bytes=range_bytes).collect()
+        assert sorted(r.doc_id for r in found) == list(range(len(texts)))
         for r in found:
-            words = [*(texts[r.doc_id] or "").lower().split(), "\n"]
+            words = read(texts[r.doc_id])
             base = sum(log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words)
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
             assert abs(r.base_score - base) < 1e-9 and r.score < 0
             assert abs(r.score - sum(log10(chance(*p)) for p in zip(["\n", *words], words))) < 1e-9
-    # From each state, the known words and one new word share a probability of one.
-    arcs = language_model.count_pairs(docs.where("doc_id < 4").select("text"))
-    model = language_model.build(language_model.count_words(arcs), arcs, total, distinct)
-    for state in model.hashes:
-        following = np.append(model.hashes, 12345)
-        assert np.isclose(model.follow(np.full(len(following), state), following)[1].sum(), 1)
 
 
 def test_language_model_counts_pairs_of_rare_words(spark):
     common = " ".join(f"w{i}" for i in range(1100))
-    training = spark.createDataFrame([(i, common) for i in range(3)] + [(3, "rare pair"), (4, "other thing")], "doc_id long, text string")
-    docs = spark.createDataFrame([(1, "rare pair"), (2, "rare thing")], "doc_id long, text string")
-    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, training).collect()}
+    training = [(0, common)] * 3 + [(0, "rare pair"), (None, "other thing")]
+    docs = spark.createDataFrame([*training, (1, "rare pair"), (2, "rare thing")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, F.coalesce("doc_id", F.lit(0)) == 0).collect()}
     assert scores[1] > scores[2] + 1
 
 
 def test_language_model_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    (row,) = language_model.score_texts(docs, docs.limit(0)).collect()
+    (row,) = language_model.score_texts(docs, F.lit(None).cast("boolean")).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (3, 0, 0, 0.0)
+    assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
 def test_toxicity_on_texts_not_seen_in_training(spark):
