@@ -1,9 +1,8 @@
 """Byte-level BPE over whole corpora: every distinct word is encoded once.
 
 The words of all documents are brought together, each is merged into tokens, and
-the tokens return to the places where the word stood.  The codes of the most
-widespread words go to every executor in one table of bounded size; the other
-words travel with their positions and are joined by Spark.
+the tokens return to the places where the word stood.  Decoding looks up the bytes
+of each token in the token table.
 """
 
 from __future__ import annotations
@@ -22,11 +21,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from termweave.functions.lineage import materialize
+from termweave.llm.packs import PACK_BYTES, RANGE_BYTES, key_ranges, narrow, pack_texts, unpack, widen
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-HASH_SEED = 42
-#: Words whose codes every executor holds: about 16 bytes each.
-RESIDENT_WORDS = 5_000_000
 
 
 @dataclass
@@ -59,151 +56,121 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 @dataclass
-class ResidentCodes:
-    """Codes of many words in four flat arrays, found by the word's hash."""
+class Pieces:
+    """Many short sequences, one after the other in ``values``."""
 
-    hashes: np.ndarray
-    starts: np.ndarray
+    values: np.ndarray
     sizes: np.ndarray
-    tokens: np.ndarray
-
-    def find(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each word's codes, and whether it has any here."""
-        wanted = np.fromiter((xxh64_intdigest(w, HASH_SEED) for w in words), dtype=np.uint64, count=len(words))
-        if not len(self.hashes):
-            return np.zeros(len(words), dtype=np.int64), np.zeros(len(words), dtype=bool)
-        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        return at, self.hashes[at] == wanted
-
-    def join(self, at: np.ndarray) -> np.ndarray:
-        """The tokens of the words at these places, one after the other."""
+
+    def take(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of the pieces at these places, one after the other, and where each begins and the last ends."""
         sizes = self.sizes[at].astype(np.int64)
         ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.tokens[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(total)]
+        starts = (np.cumsum(self.sizes, dtype=np.int64) - self.sizes)[at]
+        places = np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())
+        return self.values[places], np.concatenate(([0], ends))
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", resident_words: int = RESIDENT_WORDS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    pack_bytes: int = PACK_BYTES,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """``id_col, token_ids`` of every row: the ids as little-endian 32-bit integers.
 
     The ids are those that the ``tiktoken`` library gives without special
     tokens.  Null and empty texts have no tokens.  Repeated rows and null ids
-    stay; an empty table gives an empty result.
+    stay; an empty table gives an empty result.  A text of any length is split and
+    put together by one task, and its words are encoded by many.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    words = texts.select("text").mapInArrow(lambda b: _distinct_words(b, vocabulary.pattern), "word string")
-    codes = materialize(
-        words.groupBy("word")
-        .agg(F.count(F.lit(1)).alias("spread"))
-        .mapInArrow(lambda b: _encode_words(b, vocabulary), "word string, spread long, codes binary"),
-        "codes",
-    )
-    total = codes.count()
-    resident, rest = codes, None
-    if total > resident_words:
-        # The widest spread words stay within the bound; a count per power of two decides.
-        sizes = {r["p"]: r["n"] for r in codes.groupBy(F.floor(F.log2("spread")).alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()}
-        least = max(sizes) + 1
-        while (total_kept := sum(n for p, n in sizes.items() if p >= least - 1)) <= resident_words and total_kept < total:
-            least -= 1
-        resident, rest = codes.where(F.col("spread") >= 2**least), codes.where(F.col("spread") < 2**least)
-    table = docs.sparkSession.sparkContext.broadcast(_resident(resident, vocabulary))
-    if rest is None:
-        run = lambda b: _assemble(b, vocabulary.pattern, table.value)
-        return texts.mapInArrow(run, f"id {kind}, token_ids binary").withColumnRenamed("id", id_col)
-
-    # Other words: out with their positions, joined to their codes, and back to their text.
-    keyed = texts.withColumn("key", F.md5("text"))
-    places = keyed.select("key", "text").mapInArrow(
-        lambda b: _other_words(b, vocabulary.pattern, table.value), "key string, place int, word string"
-    )
-    found = (
-        places.distinct()
-        .join(rest.select("word", "codes"), "word")
-        .groupBy(F.col("key").alias("_key"))
-        .agg(F.array_sort(F.collect_list(F.struct("place", "codes"))).alias("others"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    packs = materialize(pack_texts(texts, pack_bytes=pack_bytes), "packs")
+    ranges, pattern = key_ranges(packs, range_bytes), vocabulary.pattern
+
+    def send(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            for pack, held in zip(batch.column(0), batch.column(1), strict=True):
+                yield WordPlaces(unpack(held).column(1), pattern, ranges).parcels(pack.as_py())
+
+    def put_together(held: pa.Table, codes: pa.Table) -> pa.Table:
+        ids, texts = unpack(held["rows"][0]).columns
+        found = WordPlaces(texts, pattern, ranges)
+        order = np.argsort(codes["part"].to_numpy())
+        joined = lambda name: np.concatenate([np.zeros(0, np.uint8), *(widen(codes[name][i].as_py())[0] for i in order.tolist())])
+        tokens, ends = Pieces(joined("tokens"), joined("sizes")).take(found.at)
+        return pa.table([ids, _binary(tokens.astype("<u4"), ends[found.ends])], names=["id", "token_ids"])
+
+    words = packs.select("pack", "rows").mapInArrow(send, "pack long, part long, words array<string>")
+    codes = words.groupBy("part").applyInArrow(
+        lambda asked: _encode_words(asked, vocabulary), "pack long, part long, sizes binary, tokens binary"
     )
-    joined = keyed.join(found, F.col("key") == F.col("_key"), "left").select("id", "text", "others.place", "others.codes")
-    run = lambda b: _assemble(b, vocabulary.pattern, table.value)
-    return joined.mapInArrow(run, f"id {kind}, token_ids binary").withColumnRenamed("id", id_col)
+    encoded = packs.groupBy("pack").cogroup(codes.groupBy("pack")).applyInArrow(put_together, f"id {kind}, token_ids binary")
+    return encoded.withColumnRenamed("id", id_col)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, tokens_col: str = "token_ids") -> DataFrame:
-    """Add ``decoded``: the bytes of the tokens in ``tokens_col``, looked up in the token table."""
-    token_bytes = {rank: token for token, rank in vocabulary.ranks.items()}
+    """Add ``decoded``: the bytes of the tokens in ``tokens_col``, joined from the table of all tokens."""
+    by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
+    names = [by_rank.get(rank, b"") for rank in range(max(by_rank, default=-1) + 1)]
+    table = Pieces(np.frombuffer(b"".join(names), np.uint8), np.array([len(n) for n in names], dtype=np.int64))
 
     def run(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            ids = batch.column(batch.schema.get_field_index(tokens_col)).to_pylist()
-            texts = [b"".join(map(token_bytes.__getitem__, np.frombuffer(i or b"", dtype="<u4").tolist())) for i in ids]
+            ids = [np.frombuffer(i.as_buffer() or b"", "<u4") for i in batch.column(batch.schema.get_field_index(tokens_col))]
+            texts = [table.take(i)[0].tobytes() for i in ids]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{columns}, decoded binary")
 
 
-def _distinct_words(source: Iterable[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
-    """The distinct words of a task's documents, let go whenever they are many."""
-    split, held = regex.compile(pattern), set()
-    for batch in source:
-        for text in batch.column(0):
-            held.update(split.findall(text.as_py()))
-            if len(held) > 500_000:
-                yield pa.record_batch([pa.array(list(held), pa.string())], names=["word"])
-                held = set()
-    yield pa.record_batch([pa.array(list(held), pa.string())], names=["word"])
-
-
-def _encode_words(source: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    for batch in source:
-        codes = [np.array(vocabulary.encode_word(w.as_py()), dtype="<u4").tobytes() for w in batch.column(0)]
-        yield pa.record_batch([*batch.columns, pa.array(codes, pa.binary())], names=["word", "spread", "codes"])
-
-
-def _resident(codes: DataFrame, vocabulary: Vocabulary) -> ResidentCodes:
-    """Bring at most the bounded number of words together, as compact arrays."""
-    narrow = np.uint16 if max(vocabulary.ranks.values(), default=0) < 1 << 16 else np.uint32
-    hashes, sizes, tokens = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)], [np.zeros(0, narrow)]
-    for batch in codes.select(F.xxhash64("word").alias("hash"), "codes").toArrow().to_batches():
-        packed = batch.column(1).cast(pa.large_binary())
-        ends = np.frombuffer(packed.buffers()[1], dtype=np.int64)[packed.offset : packed.offset + len(packed) + 1]
-        hashes.append(batch.column(0).to_numpy().view(np.uint64))
-        sizes.append((np.diff(ends) // 4).astype(np.uint32))
-        tokens.append(np.frombuffer(packed.buffers()[2], dtype="<u4", count=ends[-1] // 4)[ends[0] // 4 :].astype(narrow))
-    all_hashes, all_sizes = np.concatenate(hashes), np.concatenate(sizes)
-    starts = np.cumsum(all_sizes, dtype=np.int64) - all_sizes
-    order = np.argsort(all_hashes)
-    return ResidentCodes(all_hashes[order], starts[order].astype(np.uint32), all_sizes[order], np.concatenate(tokens))
-
-
-def _other_words(source: Iterable[pa.RecordBatch], pattern: str, table: ResidentCodes) -> Iterator[pa.RecordBatch]:
-    split = regex.compile(pattern)
-    for batch in source:
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            words = split.findall(text)
-            places = np.flatnonzero(~table.find(words)[1])
-            others = [words[p] for p in places]
-            yield pa.record_batch(
-                [pa.array([key] * len(others), pa.string()), pa.array(places, pa.int32()), pa.array(others, pa.string())],
-                names=["key", "place", "word"],
-            )
-
-
-def _assemble(source: Iterable[pa.RecordBatch], pattern: str, table: ResidentCodes) -> Iterator[pa.RecordBatch]:
-    """Put the codes of each document's words in their order."""
-    split = regex.compile(pattern)
-    for batch in source:
-        others = zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True) if batch.num_columns > 2 else [(None, None)] * len(batch)
-        encoded = []
-        for text, (places, codes) in zip(batch.column(1), others, strict=True):
-            at, _ = table.find(split.findall(text.as_py()))
-            pieces, done = [], 0
-            for place, code in zip(places or (), codes or (), strict=True):
-                pieces += [table.join(at[done:place]).astype("<u4").tobytes(), code]
-                done = place + 1
-            pieces.append(table.join(at[done:]).astype("<u4").tobytes() if done < len(at) else b"")
-            encoded.append(b"".join(pieces))
-        yield pa.record_batch([batch.column(0), pa.array(encoded, pa.binary())], names=["id", "token_ids"])
+class WordPlaces:
+    """The distinct words of some texts, sorted by the range that each belongs to, and where they stand.
+
+    ``at`` says which word stands at each place, and ``ends`` where each text begins
+    and the last one ends.
+    """
+
+    def __init__(self, texts: pa.Array, pattern: str, ranges: int) -> None:
+        split, numbers, at, ends = regex.compile(pattern), {}, [], [0]
+        for text in texts:
+            at += [numbers.setdefault(word, len(numbers)) for word in split.findall(text.as_py())]
+            ends.append(len(at))
+        hashes = np.fromiter(map(xxh64_intdigest, numbers), dtype=np.uint64, count=len(numbers))
+        part = (hashes % np.uint64(ranges)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        self.at, self.ends = place[np.array(at, dtype=np.int64)], np.array(ends)
+        self._words, self._order, self._part = numbers, order, part[order]
+
+    def parcels(self, pack: int) -> pa.RecordBatch:
+        """The words of each range in one row."""
+        starts = np.flatnonzero(np.diff(self._part, prepend=-1))
+        words = pa.array(self._words, pa.string()).take(pa.array(self._order))
+        lists = pa.ListArray.from_arrays(pa.array([*starts, len(words)], pa.int32()), words)
+        return pa.record_batch([pa.array([pack] * len(starts), pa.int64()), pa.array(self._part[starts]), lists], names=["pack", "part", "words"])
+
+
+def _encode_words(asked: pa.Table, vocabulary: Vocabulary) -> pa.Table:
+    """Encode every distinct word once, and answer each row with the codes of its words."""
+    lists = asked["words"].combine_chunks()
+    words = lists.flatten().dictionary_encode()
+    codes = [vocabulary.encode_word(w) for w in words.dictionary.to_pylist()]
+    pieces = Pieces(np.array([t for c in codes for t in c], dtype=np.int64), np.array([len(c) for c in codes], dtype=np.int64))
+    at = words.indices.to_numpy()
+    tokens, ends = pieces.take(at)
+    last = np.cumsum(lists.value_lengths().to_numpy())
+    part = lambda values, stops: [narrow(v[None]) for v in np.split(values, stops[:-1])]
+    answers = [pa.array(part(pieces.sizes[at], last), pa.binary()), pa.array(part(tokens, ends[last]), pa.binary())]
+    return pa.table([asked["pack"], asked["part"], *answers], names=["pack", "part", "sizes", "tokens"])
+
+
+def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary value for each stretch between two ends."""
+    offsets = pa.py_buffer((ends * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, offsets, pa.py_buffer(values)])

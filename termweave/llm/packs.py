@@ -60,7 +60,7 @@ def parcels(pack: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.
     part = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     ends = [*starts[1:], len(keys)]
-    rows = [(pack, part[s], keys[s:e].tobytes(), _narrow(counts[:, s:e])) for s, e in zip(starts, ends, strict=True)]
+    rows = [(pack, part[s], keys[s:e].tobytes(), narrow(counts[:, s:e])) for s, e in zip(starts, ends, strict=True)]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _PARCEL, strict=True)], schema=_PARCEL)
 
 
@@ -77,32 +77,35 @@ def read_answers(answers: pa.Table) -> np.ndarray:
     """The answers to all parcels of one pack, one row for each kind of count and one for the marks."""
     order = np.argsort(answers["part"].to_numpy())
     held = answers["counts"].to_pylist()
-    return np.concatenate([_widen(held[i]).astype(np.int64) for i in order], axis=1)
+    return np.concatenate([widen(held[i]).astype(np.int64) for i in order], axis=1)
 
 
 def _add_up(asked: pa.Table) -> pa.Table:
     keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in asked["keys"]]
-    counts = np.concatenate([_widen(c.as_py()) for c in asked["counts"]], axis=1)
+    counts = np.concatenate([widen(c.as_py()) for c in asked["counts"]], axis=1)
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.array([np.bincount(place, weights=row, minlength=len(distinct)) for row in counts]).astype(np.int64)
+    holder = np.full(len(distinct), -1)
     seen = np.flatnonzero(counts[0])
+    holder[place[seen]] = seen
     marks = np.zeros(len(place), dtype=np.int64)
-    marks[seen[np.unique(place[seen], return_index=True)[1]]] = 1
+    marks[holder[holder >= 0]] = 1
     found = np.vstack([sums[:, place], marks])
     ends = np.cumsum([len(k) for k in keys])
-    answers = [_narrow(part) for part in np.split(found, ends[:-1], axis=1)]
+    answers = [narrow(part) for part in np.split(found, ends[:-1], axis=1)]
     once = [0] * (len(keys) - 1)
     columns = [asked["pack"], asked["part"], answers, [int(marks.sum()), *once], [int(sums[0].sum()), *once]]
     return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c, f.type) for c, f in zip(columns, _ANSWER, strict=True)], schema=_ANSWER)
 
 
-def _narrow(counts: np.ndarray) -> bytes:
+def narrow(counts: np.ndarray) -> bytes:
     """Rows of whole numbers in as few bytes each as the largest one needs, after the number of rows and of bytes."""
     kind = np.min_scalar_type(int(counts.max(initial=0)))
     return bytes([len(counts), kind.itemsize]) + counts.astype(kind).tobytes()
 
 
-def _widen(held: bytes) -> np.ndarray:
+def widen(held: bytes) -> np.ndarray:
+    """The rows of numbers that ``narrow`` wrote."""
     return np.frombuffer(held, f"u{held[1]}", offset=2).reshape(held[0], -1)
 
 

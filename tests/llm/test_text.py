@@ -53,13 +53,15 @@ def test_tokens_equal_the_library_and_decode(spark):
     whole = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
     texts = ["It's  a\n\n test ", "ñandú 漢字 🙂\u2003x", "x" * 3000, "", None, "a a a", "a a a", "<|endoftext|> 12345"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for resident in (1000, 4, 0):
-        found = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, vocabulary, resident_words=resident), vocabulary).collect()
+    for pack_bytes, range_bytes in [(1 << 20, 1 << 20), (1, 1 << 20), (30, 100), (1 << 20, 3)]:
+        encoded = byte_bpe.encode_documents(docs, vocabulary, pack_bytes=pack_bytes, range_bytes=range_bytes)
+        found = byte_bpe.decode_documents(encoded, vocabulary).collect()
         assert len(found) == len(texts)
         for r in found:
             text = texts[r.doc_id] or ""
             assert np.frombuffer(r.token_ids, "<u4").tolist() == whole.encode_ordinary(text)
             assert bytes(r.decoded) == text.encode()
+    assert byte_bpe.decode_documents(byte_bpe.encode_documents(docs.limit(0), vocabulary), vocabulary).count() == 0
 
 
 def test_language_model(spark):
