@@ -74,11 +74,10 @@ def benchmark_overlaps(
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that leak no benchmark item, with their columns as they are."""
-    leaks = benchmark_overlaps(docs, benchmark, id_col, text_col).select(
-        F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")
-    )
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
-    return docs.join(leaks.distinct(), same, "left_anti")
+    leaks = benchmark_overlaps(docs, benchmark, id_col, text_col).select(id_col, "text_hash").distinct()
+    # Columns are named through their tables, so ``docs`` may have any others.
+    same = docs[id_col].eqNullSafe(leaks[id_col]) & (F.xxhash64(docs[text_col]) == leaks["text_hash"])
+    return docs.join(leaks, same, "left_anti")
 
 
 def _seed_keys(words: str, at: Column) -> Column:

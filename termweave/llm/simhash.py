@@ -111,8 +111,9 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     that leaves out two of the 64 bits: at most four share one, all of them two
     bits apart at most.  So no link is lost and no large entry is paired up.
     """
-    # Each fingerprint becomes 64 entries, so few rows already fill many tasks.
-    index = prints.repartition(partitions(prints), "fp").select("fp", F.explode(_half_variants("fp")).alias("entry"))
+    # Each fingerprint becomes 64 entries, so few rows already fill many tasks.  Dealing by
+    # a hash of its own makes Spark do so even where rows are dealt by ``fp`` already.
+    index = prints.repartition(partitions(prints), F.xxhash64("fp")).select("fp", F.explode(_half_variants("fp")).alias("entry"))
     entries = materialize(
         index.groupBy("entry").agg(F.min("fp").alias("a"), F.max("fp").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1"),
         "entries",
@@ -130,7 +131,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         .select("a", "b")
         .distinct()
     )
-    family = members.where(F.col("n") > ENTRY_PAIRS).select("fp").distinct().repartition(partitions(prints), "fp")
+    family = members.where(F.col("n") > ENTRY_PAIRS).select("fp").distinct().repartition(partitions(prints), F.xxhash64("fp"))
     first = family.select("fp", F.explode(F.sequence(F.lit(0), F.lit(62))).alias("i"))
     both = first.select("fp", "i", F.explode(F.sequence(F.col("i") + 1, F.lit(63))).alias("j"))
     masked = F.expr("fp & ~(shiftleft(1L, i) | shiftleft(1L, j))")
