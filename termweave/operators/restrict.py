@@ -1,8 +1,9 @@
 """Restrict texts, language members and edges to a concept scope.
 
 All restrictions are equi-joins against a de-duplicated key set, so the key
-set can be broadcast when adaptive execution measures it small, and a
-skewed key on the large side can be split by the adaptive skew-join rule.
+set can be broadcast when adaptive execution measures it small.  The adaptive
+skew-join rule splits a skewed key on the large side only where the key set was
+stored first, not where it is made distinct in the same plan.
 
 A scope holds each key at most once (scopes are sets of concept ids).  It
 may carry extra key columns (for example ``request_id`` when many subset
@@ -92,10 +93,10 @@ def restrict_relationships(edges: DataFrame, scope: DataFrame, keys: Sequence[st
     A few top-level concepts are the end of a large share of all edges.  Each
     edge therefore gets a salt, and the scope ids are repeated once per salt, so
     the edges of a hot end spread over ``EDGE_SALTS`` tasks.  The salt is a hash
-    of the edge's values: a task that runs again gives each edge the same one.
+    of the edge's id and ends: a task that runs again gives each edge the same one.
     """
     ids = scope.select(*keys, "conceptId")
-    salted = edges.withColumn("_tw_salt", F.pmod(F.xxhash64(*edges.columns), F.lit(EDGE_SALTS)))
+    salted = edges.withColumn("_tw_salt", F.pmod(F.xxhash64("id", "sourceId", "destinationId"), F.lit(EDGE_SALTS)))
     salts = F.explode(F.sequence(F.lit(0), F.lit(EDGE_SALTS - 1))).alias("_tw_salt")
     if not keys:
         src = ids.select(F.col("conceptId").alias("sourceId"), F.lit(True).alias("_tw_src"), salts)
