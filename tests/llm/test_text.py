@@ -33,7 +33,7 @@ def test_benchmark_overlaps(spark):
     item = [f"t{i}" for i in range(30)]
     changed = [w if i % 6 else "other" for i, w in enumerate(item)]
     texts = {1: " ".join(["a", *item, "b"]), 2: " ".join(changed).upper(), 3: " ".join(item[::-1]), 4: " ".join(item[:6]), 5: None, 6: ""}
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    docs = spark.createDataFrame([(i, t, 0, 0, "x") for i, t in texts.items()], "doc_id long, text string, _id int, text_hash long, words string")
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "t1 t2")], "item_id long, text string")
     found = decontamination.benchmark_overlaps(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7)}
@@ -53,8 +53,8 @@ def test_tokens_equal_the_library_and_decode(spark):
     whole = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
     texts = ["It's  a\n\n test ", "ñandú 漢字 🙂\u2003x", "x" * 3000, "", None, "a a a", "a a a", "<|endoftext|> 12345"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for pack_bytes, range_bytes in [(1 << 20, 1 << 20), (1, 1 << 20), (30, 100), (1 << 20, 3)]:
-        encoded = byte_bpe.encode_documents(docs, vocabulary, pack_bytes=pack_bytes, range_bytes=range_bytes)
+    for resident in (1000, 4, 0):
+        encoded = byte_bpe.encode_documents(docs, vocabulary, resident_words=resident)
         found = byte_bpe.decode_documents(encoded, vocabulary).collect()
         assert len(found) == len(texts)
         for r in found:
