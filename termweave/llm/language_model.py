@@ -11,6 +11,7 @@ No task holds the automaton: packs of texts ask for the arcs and states they nee
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -135,9 +136,20 @@ class Pack:
         sizes = [len(t) for t in tokens]
         self.starts = np.cumsum(sizes) - sizes
         self.learned = np.repeat(learned.to_numpy(zero_copy_only=False), sizes)
-        second = np.concatenate(tokens)
-        self.words, self.word_at = np.unique(second, return_inverse=True)
-        self.pairs, self._pair, self.pair_at = np.unique(np.roll(second, 1) * FIRST + second, return_index=True, return_inverse=True)
+        self._second = np.concatenate(tokens)
+
+    @cached_property
+    def _words(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(self._second, return_inverse=True)
+
+    @cached_property
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(np.roll(self._second, 1) * FIRST + self._second, return_inverse=True)
+
+    words = property(lambda self: self._words[0])
+    word_at = property(lambda self: self._words[1])
+    pairs = property(lambda self: self._pairs[0])
+    pair_at = property(lambda self: self._pairs[1])
 
     def count(self, places: np.ndarray) -> np.ndarray:
         """How often each key stands in texts to learn from."""
@@ -145,4 +157,6 @@ class Pack:
 
     def first_of_pairs(self) -> np.ndarray:
         """Which word each pair begins with."""
-        return np.roll(self.word_at, 1)[self._pair]
+        first = np.empty(len(self.pairs), dtype=np.int64)
+        first[self.pair_at] = np.roll(self.word_at, 1)
+        return first
