@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 
 from termweave import catalogue
 from termweave.functions.codes import default_rewrites
+from termweave.functions.wording import wording, words
 from termweave.operators import denormalize as dn
+from termweave.operators.audit import audit_release
+from termweave.operators.confusable import confusable_wordings
+from termweave.operators.glossary import translation_pairs, word_translations
 from termweave.operators.hierarchy import ancestors, is_a_edges
 from termweave.operators.overlay import active_release, overlay
 from termweave.functions.lineage import temporary_tables
@@ -38,7 +42,7 @@ from termweave.plans.prepare import Prepared, denormalize_release, prepare_relea
 from termweave.plans.publish import provenance, publish, run_output_root
 from termweave.plans.subsets import filtered_ids, publish_subsets, subset_counts, subset_outputs
 from termweave.plans.subsets import subset_scope as scope_per_request
-from termweave.sources.landed import load_landed
+from termweave.sources.landed import landed_lines, landed_paths, load_landed
 from termweave.sources.manifest import resolve_manifest
 from termweave.sources.release import Release
 
@@ -130,6 +134,13 @@ def validation_gate(spark: SparkSession, folder: str) -> DataFrame:
     return gate_per_slot(spark, report_violations(_every_slot(spark, folder)))
 
 
+def release_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """References to unknown ids, ids with conflicting lines, and concepts that are their own ancestors."""
+    release = _release(spark, folder)
+    lines = [landed_lines(spark, path, entity) for entity, path in landed_paths(folder).items()]
+    return audit_release(_every_slot(spark, folder), active_release(release), lines)
+
+
 # -- overlay and active rows ------------------------------------------------
 
 
@@ -297,7 +308,13 @@ def tag_dialect(spark: SparkSession, folder: str) -> DataFrame:
 
 def annotate_gp(spark: SparkSession, folder: str) -> DataFrame:
     """General Norwegian members with the acceptability their GP refset gives."""
-    return dn.annotate_gp(_prepared(spark, folder).restricted.memberships)
+    prepared = _prepared(spark, folder)
+    r = prepared.restricted
+    # A component's members are kept or dropped together, so they can be paired first.  The
+    # components then come once per dialect: with the same keys, the pairs stay where they are.
+    components = components_of(r.descriptions, r.definitions).where(F.col("group") == "no")
+    kept = components.select(F.col("id").alias("referencedComponentId"), F.explode(F.array(F.lit("nb"), F.lit("nn"))).alias("lc"))
+    return dn.annotate_gp(prepared.active.memberships).join(kept.distinct(), ["referencedComponentId", "lc"])
 
 
 # -- outputs ------------------------------------------------------------------
@@ -395,6 +412,23 @@ def relations_limited(spark: SparkSession, folder: str) -> DataFrame:
     return _outputs(spark, folder, SAMPLE_LIMIT).relations
 
 
+# -- work lists for terminologists and translators ------------------------------
+
+
+def confusable_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Norwegian terms of different concepts that are a single typing error apart."""
+    norwegian = terms(spark, folder).where(F.col("lc").isin("nb", "nn"))
+    return confusable_wordings(norwegian.select("conceptId", wording("term").alias("wording")))
+
+
+def translation_glossary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which Norwegian words translate each English word, learnt from preferred terms."""
+    preferred = terms(spark, folder).where((F.col("acceptabilityId") == "tilrådd") & (F.col("typeId") == "synonym"))
+    names = preferred.where(F.col("lc").isin("en-US", "nb")).select("conceptId", "lc", words(F.col("term")).alias("words"))
+    learnt = word_translations(translation_pairs(names, "en-US", "nb"))
+    return learnt.select(F.col("source").alias("english"), F.col("target").alias("norwegian"), "probability")
+
+
 # -- composite ----------------------------------------------------------------
 
 

@@ -395,3 +395,64 @@ matches AS (
 )
 SELECT slot, CASE WHEN n = 1 THEN path ELSE error('slot ' || slot || ' has ' || n || ' files') END AS path
 FROM matches"""
+
+RELEASE_AUDIT = _WITH_SCOPED.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+lines AS (
+    SELECT 'concept' AS entity, source_file, id, {'a': effectiveTime, 'b': active, 'c': moduleId,
+        'd': definitionStatusId}::VARCHAR AS line FROM concept_snapshot
+    UNION ALL SELECT 'description', source_file, id, {'a': effectiveTime, 'b': active, 'c': moduleId, 'd': conceptId,
+        'e': languageCode, 'f': typeId, 'g': term, 'h': caseSignificanceId}::VARCHAR FROM description_snapshot
+    UNION ALL SELECT 'definition', source_file, id, {'a': effectiveTime, 'b': active, 'c': moduleId, 'd': conceptId,
+        'e': languageCode, 'f': typeId, 'g': term, 'h': caseSignificanceId}::VARCHAR FROM definition_snapshot
+    UNION ALL SELECT 'language', source_file, id, {'a': effectiveTime, 'b': active, 'c': moduleId, 'd': refsetId,
+        'e': referencedComponentId, 'f': acceptabilityId}::VARCHAR FROM language_snapshot
+    UNION ALL SELECT 'relationship', source_file, id, {'a': effectiveTime, 'b': active, 'c': moduleId, 'd': sourceId,
+        'e': destinationId, 'f': relationshipGroup, 'g': typeId, 'h': characteristicTypeId,
+        'i': modifierId}::VARCHAR FROM relationship_snapshot
+),
+edges AS (
+    SELECT DISTINCT sourceId AS child, destinationId AS parent FROM rel_a
+    WHERE typeId = 'Is a (attribute)' AND sourceId IS NOT NULL AND destinationId IS NOT NULL
+),
+reach AS (
+    SELECT child, parent FROM edges
+    UNION
+    SELECT r.child, e.parent FROM reach r JOIN edges e ON e.child = r.parent
+),
+texts AS (SELECT slot, id, conceptId FROM des_a UNION ALL SELECT slot, id, conceptId FROM def_a)
+SELECT 'conflict' AS rule, s.slot, l.id, CAST(NULL AS VARCHAR) AS value
+FROM lines l JOIN slots s ON s.entity = l.entity AND contains(l.source_file, s.pattern)
+WHERE l.id IS NOT NULL GROUP BY s.slot, l.id HAVING count(DISTINCT l.line) > 1
+UNION ALL SELECT DISTINCT 'concept', slot, id, conceptId FROM texts t
+WHERE NOT EXISTS (SELECT 1 FROM con c WHERE c.id = t.conceptId)
+UNION ALL SELECT DISTINCT 'component', slot, id, referencedComponentId FROM lan_a l
+WHERE NOT EXISTS (SELECT 1 FROM des d WHERE d.id = l.referencedComponentId)
+    AND NOT EXISTS (SELECT 1 FROM def d WHERE d.id = l.referencedComponentId)
+UNION ALL SELECT DISTINCT 'source', slot, id, sourceId FROM rel_a r
+WHERE NOT EXISTS (SELECT 1 FROM con c WHERE c.id = r.sourceId)
+UNION ALL SELECT DISTINCT 'destination', slot, id, destinationId FROM rel_a r
+WHERE NOT EXISTS (SELECT 1 FROM con c WHERE c.id = r.destinationId)
+UNION ALL SELECT 'cycle', NULL, a.child, min(a.parent)
+FROM reach a JOIN reach b ON b.child = a.parent AND b.parent = a.child GROUP BY a.child"""
+
+CONFUSABLE_TERMS = _DEFAULT + r""",
+named AS (
+    SELECT trim(regexp_replace(lower(nfc_normalize(term)), '\s+', ' ', 'g')) AS wording, conceptId
+    FROM terms_no WHERE lc IN ('nb', 'nn') AND term IS NOT NULL
+),
+wordings AS (
+    SELECT wording, length(wording) AS size, count(DISTINCT conceptId) AS concepts, min(conceptId) AS only_one
+    FROM named WHERE wording <> '' GROUP BY wording
+)
+SELECT a.wording AS term_a, b.wording AS term_b, a.concepts AS concepts_a, b.concepts AS concepts_b
+FROM wordings a JOIN wordings b ON b.size BETWEEN a.size - 1 AND a.size + 1 AND a.wording < b.wording
+WHERE NOT (a.concepts = 1 AND b.concepts = 1 AND a.only_one = b.only_one)
+    -- Counted in bytes, of which a character has four at most; the exact test by characters follows.
+    AND damerau_levenshtein(a.wording, b.wording) <= 8
+    AND len(list_filter(range(0, a.size + 1), lambda i: left(a.wording, i) = left(b.wording, i) AND (
+        substr(a.wording, i + 2) = substr(b.wording, i + 2)
+        OR substr(a.wording, i + 2) = substr(b.wording, i + 1)
+        OR substr(a.wording, i + 1) = substr(b.wording, i + 2)
+        OR (substr(a.wording, i + 3) = substr(b.wording, i + 3)
+            AND substr(a.wording, i + 1, 1) = substr(b.wording, i + 2, 1)
+            AND substr(a.wording, i + 2, 1) = substr(b.wording, i + 1, 1))))) > 0"""

@@ -75,6 +75,13 @@ def read_landed_entity(spark: SparkSession, path: str, entity: str) -> DataFrame
     return spark.sql("\nUNION ALL\n".join(branches), landed=spark.read.parquet(path))
 
 
+def landed_lines(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """``slot`` and every column of the release files, as landed, for the lines of ``entity``'s slots."""
+    slots = [f"struct({_literal(s.name)} AS slot, {_literal(s.pattern)} AS pattern)" for s in catalogue.slots_of(entity)]
+    tagged = f"SELECT *, explode(filter(array({', '.join(slots)}), s -> contains(source_file, s.pattern))) AS _tag FROM {{landed}}"
+    return spark.sql(f"SELECT _tag.slot AS slot, * EXCEPT (_tag, source_file) FROM ({tagged})", landed=spark.read.parquet(path))
+
+
 def landed_paths(folder: str) -> dict[str, str]:
     """Default table paths below ``folder``: ``<folder>/<table>.parquet``."""
     return {
