@@ -70,6 +70,20 @@ def running_total(df: DataFrame, keys: list[str], value: Column, spread: Column,
     )
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, same: Column, size: str, total: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with the columns of their group, and the rows without one.
+
+    A group may hold any share of all ``total`` rows, which a shuffle by group
+    would send to one task.  Groups with over a thousandth of the rows number
+    under a thousand, so these are broadcast and their rows stay where they are.
+    ``same`` compares a row with a group and ``size`` names the group's row count.
+    """
+    large = F.col(size) * 1000 > total
+    hot, others = F.broadcast(groups.where(large)), groups.where(~large)
+    rest = rows.join(hot, same, "left_anti")
+    return rows.join(hot, same).union(rest.join(others, same)), rest.join(others, same, "left_anti")
+
+
 def keep_listed(docs: DataFrame, kept: DataFrame, id_col: str, digest_col: str, digest: Column) -> DataFrame:
     """The rows of ``docs`` whose id and text digest stand in ``kept``, one row for each such pair.
 

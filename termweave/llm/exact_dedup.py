@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.lineage import materialize
-from termweave.llm.common import batches, keep_listed, partitions, tuples
+from termweave.llm.common import batches, join_groups, keep_listed, partitions, tuples
 
 HEAD_CHARS = 32
 
@@ -60,7 +60,9 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     best = F.max("id") if keep == "largest" else F.min("id")
     groups = merged.groupBy(F.col("run").alias("_group")).agg(best.alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return merged.join(groups, F.col("run") == F.col("_group")).select(
+    groups = materialize(groups, "groups")
+    total = groups.agg(F.sum("group_size")).first()[0] or 0
+    return join_groups(merged, groups, F.col("run") == F.col("_group"), "group_size", total)[0].select(
         F.col("id").alias(id_col), "keep_id", "group_size", "kept", F.col("sha").alias("text_sha256")
     )
 

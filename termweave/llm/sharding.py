@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.lineage import discard, materialize
-from termweave.llm.common import partitions, running_total
+from termweave.llm.common import join_groups, partitions, running_total
 
 ROW_OVERHEAD = 16
 
@@ -46,17 +46,16 @@ def shard_documents(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", t
     # Linked documents take their group's places in order; the others fill what is left.
     held = _loads(cells, shards)
     ordered = F.array_sort(F.collect_list(F.struct("shard", "n")))
-    places = cells.groupBy(F.col("grp").alias("_grp")).agg(ordered.alias("cells"))
-    linked = rows.join(places, F.col("grp") == F.col("_grp")).drop("_grp")
-    linked = running_total(linked, ["grp"], F.lit(1), F.col("id"), "place", salts)
+    places = cells.groupBy(F.col("grp").alias("_grp")).agg(ordered.alias("cells"), F.sum("n").alias("members"))
+    linked, single = join_groups(rows, places, F.col("grp") == F.col("_grp"), "members", total)
+    linked = running_total(linked.drop("_grp"), ["grp"], F.lit(1), F.col("id"), "place", salts)
     upto = F.expr("transform(sequence(1, size(cells)), i -> aggregate(slice(cells, 1, i), 0L, (t, c) -> t + c.n))")
     linked = linked.withColumn("upto", upto).withColumn(
         "shard", F.expr("cells[size(filter(upto, t -> t <= place))].shard")
     )
     free = [q - h for q, h in zip(quota, held, strict=True)]
     bounds = F.array(*[F.lit(sum(free[: s + 1])).cast("long") for s in range(shards)])
-    single = rows.join(places, F.col("grp") == F.col("_grp"), "left_anti").withColumn("all", F.lit(0))
-    single = running_total(single, ["all"], F.lit(1), F.struct("id", "grp"), "place", salts).withColumn(
+    single = running_total(single.withColumn("all", F.lit(0)), ["all"], F.lit(1), F.struct("id", "grp"), "place", salts).withColumn(
         "shard", F.size(F.filter(bounds, lambda t: t <= F.col("place")))
     )
     columns = ["id", "size", "crc", "shard"]
