@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave import catalogue
@@ -20,21 +20,20 @@ def entity_violations(df: DataFrame, entity: str) -> DataFrame | None:
     """One row per row and broken rule: slot, id, column name and value as text.
 
     A null in a checked column breaks the rule.  Each row is checked in one
-    narrow pass; failures are collected into an array and exploded, so a
-    clean row produces nothing and no shuffle is needed.
+    narrow pass, without a shuffle; only rows that break a rule are taken apart.
     """
     rules = catalogue.VALIDATION_RULES[catalogue.SCHEMA_OF[entity]]
     if not rules:
         return None
+    broken = {column: ~F.coalesce(F.col(column).isin(list(allowed)), F.lit(False)) for column, allowed in rules.items()}
     failures = [
-        F.when(
-            ~F.coalesce(F.col(column).isin(list(allowed)), F.lit(False)),
-            F.struct(F.lit(column).alias("column"), F.col(column).cast("string").alias("value")),
-        )
-        for column, allowed in rules.items()
+        F.when(fails, F.struct(F.lit(column).alias("column"), F.col(column).cast("string").alias("value")))
+        for column, fails in broken.items()
     ]
     return (
-        df.select("slot", "id", F.explode(F.array_compact(F.array(*failures))).alias("v"))
+        df.where(reduce(Column.__or__, broken.values()))
+        .select("slot", "id", F.explode(F.array(*failures)).alias("v"))
+        .where("v IS NOT NULL")
         .select("slot", "id", "v.column", "v.value")
     )
 

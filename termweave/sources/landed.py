@@ -52,12 +52,14 @@ def scan_landed_entity(spark: SparkSession, path: str, entity: str) -> DataFrame
     not pushed down to the scan.
     """
     slots = catalogue.slots_of(entity)
-    known = [
-        "named_struct(" + ", ".join(f"'{k}', {_literal(v)}" for k, v in {"pattern": s.pattern, **_tags(s)}.items()) + ")"
-        for s in slots
-    ]
-    tagged = f"SELECT *, explode(filter(array({', '.join(known)}), s -> contains(source_file, s.pattern))) AS _tag FROM {{landed}}"
-    cols = [f"_tag.{name} AS {name}" for name in _tags(slots[0])] + _file_columns(entity)
+    # Plain expressions, which Spark compiles; functions over arrays with a lambda are interpreted per line.
+    named = [f"if(contains(source_file, {_literal(s.pattern)}), array({_literal(s.name)}), array())" for s in slots]
+    tagged = f"SELECT *, explode(concat({', '.join(named)})) AS _slot FROM {{landed}}"
+    cols = []
+    for name in _tags(slots[0]):
+        values = " ".join(f"WHEN {_literal(s.name)} THEN {_literal(_tags(s)[name])}" for s in slots)
+        cols.append(f"CASE _slot {values} END AS {name}")
+    cols += _file_columns(entity)
     return spark.sql(f"SELECT {', '.join(cols)} FROM ({tagged})", landed=spark.read.parquet(path))
 
 
