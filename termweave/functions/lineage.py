@@ -75,3 +75,9 @@ def temporary_tables() -> Iterator[None]:
         yield
     finally:
         discard(*[table for key, (table, _) in list(_PATHS.items()) if key not in before])
+
+
+def keep(table: DataFrame) -> DataFrame:
+    """Let a table that ``materialize`` wrote outlive the ``temporary_tables`` block around it."""
+    _PATHS.pop(id(table), None)
+    return table

@@ -24,8 +24,9 @@ from termweave.operators.audit import audit_release
 from termweave.operators.confusable import confusable_wordings
 from termweave.operators.glossary import translation_pairs, word_translations
 from termweave.operators.hierarchy import ancestors, is_a_edges
+from termweave.operators.likeness import most_alike
 from termweave.operators.overlay import active_release, overlay
-from termweave.functions.lineage import temporary_tables
+from termweave.functions.lineage import materialize, temporary_tables
 from termweave.operators.quality import (
     enforce,
     slot_catalogue,
@@ -429,6 +430,27 @@ def translation_glossary(spark: SparkSession, folder: str) -> DataFrame:
     return learnt.select(F.col("source").alias("english"), F.col("target").alias("norwegian"), "probability")
 
 
+def translation_memory(spark: SparkSession, folder: str) -> DataFrame:
+    """For each untranslated concept, the five translated ones with the most similar English names.
+
+    Each comes with its preferred Norwegian term, as a model for the translator.
+    """
+    prepared = _prepared(spark, folder)
+    untranslated = prepared.active_ids.join(prepared.described_ids, "conceptId", "left_anti")
+    full_names = prepared.active.descriptions.where((F.col("lang") == "en") & (F.col("typeId") == "fsn"))
+    names = full_names.join(prepared.active_ids, "conceptId", "left_semi").select("conceptId", words(F.col("term")).alias("words"))
+    preferred = denormalize_release(prepared).terms.where((F.col("lc") == "nb") & (F.col("acceptabilityId") == "tilrådd"))
+    models = (
+        preferred.where("term IS NOT NULL")
+        .join(prepared.scope_ids, "conceptId", "left_semi")
+        .groupBy(F.col("conceptId").alias("modelId"))
+        .agg(F.min("term").alias("term"))
+    )
+    models = materialize(models, "models")
+    alike = most_alike(names, untranslated, models.select(F.col("modelId").alias("conceptId")))
+    return alike.join(models, "modelId").select("conceptId", "rank", "modelId", "likeness", "term")
+
+
 # -- composite ----------------------------------------------------------------
 
 

@@ -456,3 +456,35 @@ WHERE NOT (a.concepts = 1 AND b.concepts = 1 AND a.only_one = b.only_one)
         OR (substr(a.wording, i + 3) = substr(b.wording, i + 3)
             AND substr(a.wording, i + 1, 1) = substr(b.wording, i + 2, 1)
             AND substr(a.wording, i + 2, 1) = substr(b.wording, i + 1, 1))))) > 0"""
+
+TRANSLATION_MEMORY = _DEFAULT + r""",
+names AS (
+    SELECT DISTINCT conceptId,
+        list_sort(list_distinct(regexp_extract_all(lower(nfc_normalize(term)), '[\p{L}\p{Nd}]+'))) AS words
+    FROM des_a WHERE lang = 'en' AND typeId = 'fsn' AND conceptId IN (SELECT conceptId FROM act_ids)
+),
+numbered AS MATERIALIZED (SELECT row_number() OVER (ORDER BY conceptId, words) AS name, * FROM names WHERE len(words) > 0),
+held AS (SELECT name, conceptId, unnest(words) AS word FROM numbered),
+weights AS (SELECT word, 1 + ln((SELECT count(*) FROM numbered) / count(*)) AS weight FROM held GROUP BY word),
+weighted AS (SELECT * FROM held JOIN weights USING (word)),
+totals AS (SELECT name, sum(weight) AS total FROM weighted GROUP BY name),
+models AS (
+    SELECT conceptId AS modelId, min(term) AS term FROM terms_no
+    WHERE lc = 'nb' AND acceptabilityId = 'tilrådd' AND term IS NOT NULL AND conceptId IN (SELECT conceptId FROM ids)
+    GROUP BY conceptId
+),
+common AS (
+    SELECT a.conceptId, a.name AS name_a, b.conceptId AS modelId, b.name AS name_b, sum(a.weight) AS shared
+    FROM weighted a JOIN weighted b USING (word)
+    WHERE a.conceptId NOT IN (SELECT conceptId FROM desc_ids) AND b.conceptId IN (SELECT modelId FROM models)
+    GROUP BY ALL
+),
+alike AS (
+    SELECT conceptId, modelId, round(max(shared / (a.total + b.total - shared)), 6) AS likeness
+    FROM common JOIN totals a ON a.name = name_a JOIN totals b ON b.name = name_b
+    GROUP BY conceptId, modelId
+)
+SELECT conceptId, rank, modelId, likeness, term
+FROM (SELECT *, row_number() OVER (PARTITION BY conceptId ORDER BY likeness DESC, modelId) AS rank FROM alike)
+JOIN models USING (modelId)
+WHERE rank <= 5"""

@@ -1,5 +1,6 @@
 """Cycles, audits, confusable wordings, glossaries and register counts on small made-up rows."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -11,6 +12,7 @@ from termweave.operators.audit import conflicting_lines, unknown_references
 from termweave.operators.confusable import confusable_wordings
 from termweave.operators.glossary import translation_pairs, word_translations
 from termweave.operators.hierarchy import ancestors, is_a_components
+from termweave.operators.likeness import most_alike
 from termweave.operators.register import counts_by_branch
 from tests import golden
 
@@ -151,3 +153,31 @@ def test_counts_by_branch_equal_brute_force(spark):
     found = counts_by_branch(coded, lines)
     assert found.columns == ["conceptId", "own_records", "records", "patients"]
     assert {tuple(r) for r in found.collect()} == want
+
+
+def test_most_alike_equals_brute_force(spark):
+    rng = random.Random(3)
+    # Few frequent and many rare words; many concepts share a name, and some have several.
+    vocabulary = ["of", "the", "left", *[f"w{i}" for i in range(60)]]
+    shared = [[rng.choice(vocabulary[: rng.choice([3, 63])]) for _ in range(rng.randrange(6))] for _ in range(90)]
+    names = [(f"c{rng.randrange(200)}", rng.choice(shared)) for _ in range(300)] + [(f"d{i}", ["of", "w1"]) for i in range(40)]
+    sets = {(c, frozenset(w)) for c, w in names if w}
+    held = Counter(w for _, name in sets for w in name)
+    weight = {w: 1 + math.log(len(sets) / n) for w, n in held.items()}
+    wanted = {c for c, _ in names if c[-1] in "123"}
+    models = {c for c, _ in names} - wanted
+    best = defaultdict(dict)
+    for a, left in sets:
+        for b, right in sets:
+            if a in wanted and b in models and left & right:
+                likeness = round(sum(weight[w] for w in left & right) / sum(weight[w] for w in left | right), 6)
+                best[a][b] = max(likeness, best[a].get(b, 0))
+    want = {
+        (a, rank, b, likeness)
+        for a, found in best.items()
+        for rank, (b, likeness) in enumerate(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:5], start=1)
+    }
+    df = spark.createDataFrame(names, "conceptId string, words array<string>")
+    ids = [spark.createDataFrame([(c,) for c in sorted(side)], "conceptId string") for side in (wanted, models)]
+    assert {tuple(r) for r in most_alike(df, *ids).collect()} == want
+    assert most_alike(df.limit(0), *ids).count() == 0
