@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,8 @@ HASH_SEED = 42
 SLICE_ROWS = 500
 #: Words whose codes every executor holds: about 16 bytes each.
 RESIDENT_WORDS = 5_000_000
+#: Words whose place in that table each worker remembers: about 150 bytes each.
+REMEMBERED_WORDS = 200_000
 
 
 @dataclass
@@ -60,6 +66,22 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
+@cache
+def splitter(pattern: str) -> re.Pattern[str]:
+    """Compile a split pattern for the standard library, which takes half the time of ``regex``.
+
+    That library doesn't know classes like ``\\p{L}``, so their characters are written out, as ``regex`` has them.
+    """
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+
+    def ranges(name: re.Match[str]) -> str:
+        return "".join(f"\\U{ord(run[0]):08x}-\\U{ord(run[-1]):08x}" for run in regex.findall(f"{name[0]}+", characters))
+
+    known = r"\\p\{\w+\}|\\s"
+    inside = re.sub(r"\[[^\]]*\]", lambda group: re.sub(known, ranges, group[0]), pattern)
+    return re.compile(re.sub(known + r"|\\S", lambda name: f"[{ranges(name)}]", inside))
+
+
 @dataclass
 class ResidentCodes:
     """Codes of many words in four flat arrays, found by the word's hash."""
@@ -68,14 +90,20 @@ class ResidentCodes:
     starts: np.ndarray
     sizes: np.ndarray
     tokens: np.ndarray
+    places: dict[str, int] = field(default_factory=dict)
 
     def find(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The place of each word's codes, and whether it has any here."""
-        wanted = np.fromiter((xxh64_intdigest(w, HASH_SEED) for w in words), dtype=np.uint64, count=len(words))
-        if not len(self.hashes):
-            return np.zeros(len(words), dtype=np.int64), np.zeros(len(words), dtype=bool)
-        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        return at, self.hashes[at] == wanted
+        at = np.fromiter(map(self.places.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        new = np.flatnonzero(at < 0)
+        if len(new) and len(self.hashes):
+            others = [words[i] for i in new.tolist()]
+            wanted = np.fromiter((xxh64_intdigest(w, HASH_SEED) for w in others), dtype=np.uint64, count=len(others))
+            near = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+            at[new] = np.where(self.hashes[near] == wanted, near, -1)
+            room = max(0, REMEMBERED_WORDS - len(self.places))
+            self.places.update(zip(others[:room], at[new[:room]].tolist(), strict=True))
+        return at, at >= 0
 
     def join(self, at: np.ndarray) -> np.ndarray:
         """The tokens of the words at these places, one after the other."""
@@ -156,7 +184,7 @@ def slices(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _distinct_words(source: Iterable[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
     """The distinct words of a task's documents, let go whenever they are many."""
-    split, held = regex.compile(pattern), set()
+    split, held = splitter(pattern), set()
     for batch in source:
         for text in batch.column(0):
             held.update(split.findall(text.as_py()))
@@ -189,7 +217,7 @@ def _resident(codes: DataFrame, vocabulary: Vocabulary) -> ResidentCodes:
 
 
 def _other_words(source: Iterable[pa.RecordBatch], pattern: str, table: ResidentCodes) -> Iterator[pa.RecordBatch]:
-    split = regex.compile(pattern)
+    split = splitter(pattern)
     for batch in source:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             words = split.findall(text)
@@ -203,7 +231,7 @@ def _other_words(source: Iterable[pa.RecordBatch], pattern: str, table: Resident
 
 def _assemble(source: Iterable[pa.RecordBatch], pattern: str, table: ResidentCodes) -> Iterator[pa.RecordBatch]:
     """Put the codes of each document's words in their order."""
-    split = regex.compile(pattern)
+    split = splitter(pattern)
     for batch in slices(source):
         others = zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True) if batch.num_columns > 2 else [(None, None)] * len(batch)
         encoded = []
