@@ -23,6 +23,8 @@ WINDOW = 13
 MIN_WORDS = 5
 #: Items of fewer words than this must stand in a document word for word.
 MIN_INEXACT = 8
+#: Documents are searched in pieces of this many words, so that a hit carries a piece and not the whole document.
+PIECE = 128
 #: Seeds that are broadcast at once, about 10 MB; larger benchmarks take several passes.
 SEEDS_PER_PASS = 200_000
 
@@ -94,6 +96,18 @@ def _starts(words: str) -> Column:
     return F.explode_outer(F.sequence(F.lit(0), F.size(words)))
 
 
+def _pieces(words: Column) -> Column:
+    """A row per piece: ``words`` with those around that a comparison may need, and where the piece starts and ends in them."""
+    before = WINDOW - len(MASKS[0])
+
+    def piece(start: Column) -> Column:
+        lead = F.least(start, F.lit(before))
+        held = F.slice(words, start - lead + 1, lead + PIECE + WINDOW - 1)
+        return F.struct(held.alias("words"), lead.alias("first"), (lead + PIECE - 1).alias("last"))
+
+    return F.explode_outer(F.transform(F.sequence(F.lit(0), F.size(words), F.lit(PIECE)), piece))
+
+
 def _matches(words: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     """Documents and items whose words around a common seed agree."""
     seeds = (
@@ -102,7 +116,8 @@ def _matches(words: DataFrame, items: DataFrame, similarity: float) -> DataFrame
         .where("seed is not null")
     )
     hits = (
-        words.select("*", _starts("doc_words").alias("doc_at"))
+        words.select("id", "text_hash", _pieces(F.col("doc_words")).alias("piece"))
+        .select("id", "text_hash", F.col("piece.words").alias("doc_words"), F.explode_outer(F.sequence("piece.first", "piece.last")).alias("doc_at"))
         .select("*", F.explode_outer(_seed_keys("doc_words", F.col("doc_at"))).alias("doc_seed"))
         .join(F.broadcast(seeds), F.col("doc_seed") == F.col("seed"))
         .join(F.broadcast(items.select(F.col("item").alias("_item"), "item_id", "words")), F.col("item") == F.col("_item"))

@@ -40,6 +40,17 @@ def test_benchmark_overlaps(spark):
     assert {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_benchmark_overlaps_in_long_documents(spark):
+    # Made-up texts: one holds the item so often that hits which carried all its words would fill the memory.
+    item = [f"t{i}" for i in range(13)]
+    changed = [w if i not in (5, 10) else "other" for i, w in enumerate(item)]
+    texts = [" ".join(item * 6000)] + [" ".join([*["a"] * before, *changed, *["b"] * 200]) for before in range(110, 136)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.equal_words for r in decontamination.benchmark_overlaps(docs, benchmark).collect()}
+    assert found == {0: 13} | {k: 11 for k in range(1, len(texts))}
+
+
 def test_short_benchmark_items_match_word_for_word(spark):
     texts = {1: "x a b c d e y", 2: "x a b c other e y", 3: "p q r s t u v", 4: "p q r s t u other", 5: "k l m n"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
