@@ -84,6 +84,20 @@ def test_extra_files_are_ignored(spark, root):
     assert manifest["relationship_int"].endswith("rf2__Relationship_Snapshot_INT_20250101.txt")
 
 
+def test_file_in_parts(spark, root):
+    path = collect_manifest(spark, root)["relationship_int"]
+    whole = rows(scan_entity(spark, collect_manifest(spark, root), catalogue.RELATIONSHIP))
+    with open(path) as fh:
+        header, *lines = fh.read().splitlines(keepends=True)
+    os.remove(path)
+    os.mkdir(path)
+    for number, part in enumerate((lines[:1], lines[1:])):
+        with open(os.path.join(path, f"part-{number}"), "w") as fh:
+            fh.writelines([header, *part])
+    assert len(lines) > 1
+    assert rows(scan_entity(spark, collect_manifest(spark, root), catalogue.RELATIONSHIP)) == whole
+
+
 def test_missing_root(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         collect_manifest(spark, str(tmp_path / "nowhere"))
