@@ -7,12 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweave.functions.lineage import materialize
 from termweave.operators.hierarchy import is_a_components, is_a_edges
 from termweave.sources.release import Release
 
-# How many tasks share the rows that refer to one id.
-REFERENCE_SALTS = 16
-
 
 def conflicting_lines(lines: DataFrame) -> DataFrame:
     """``slot, id`` of ids whose lines in one slot differ in some column; null equals null."""
@@ -24,14 +22,11 @@ def conflicting_lines(lines: DataFrame) -> DataFrame:
 def unknown_references(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
     """``slot, id, value``: distinct rows whose ``column`` is null or not an ``id`` of ``known``.
 
-    Rows that refer to one much-used id are shared by ``REFERENCE_SALTS`` tasks.
+    ``known`` holds distinct ids and is best a stored table: the rows that refer
+    to one much-used id can then be split over several tasks.
     """
-    salted = rows.select("slot", "id", F.col(column).alias("value")).withColumn(
-        "salt", F.pmod(F.xxhash64("slot", "id"), F.lit(REFERENCE_SALTS))
-    )
-    salts = F.explode(F.expr(f"sequence(0L, {REFERENCE_SALTS - 1}L)")).alias("salt")
-    targets = known.select(F.col("id").alias("value")).distinct().select("value", salts)
-    return salted.join(targets, ["value", "salt"], "left_anti").select("slot", "id", "value").distinct()
+    referring = rows.select("slot", "id", F.col(column).alias("value"))
+    return referring.join(known.select(F.col("id").alias("value")), "value", "left_anti").select("slot", "id", "value").distinct()
 
 
 def audit_release(release: Release, active: Release, lines: list[DataFrame]) -> DataFrame:
@@ -47,8 +42,8 @@ def audit_release(release: Release, active: Release, lines: list[DataFrame]) ->
     ``lines`` the full lines per entity: ``slot`` and every column of the files.
     """
     texts = active.descriptions.select("slot", "id", "conceptId").union(active.definitions.select("slot", "id", "conceptId"))
-    components = release.descriptions.select("id").union(release.definitions.select("id"))
-    concepts = release.concepts.select("id")
+    components = materialize(release.descriptions.select("id").union(release.definitions.select("id")).distinct(), "components")
+    concepts = materialize(release.concepts.select("id").distinct(), "concepts")
     problems = [
         ("concept", unknown_references(texts, "conceptId", concepts)),
         ("component", unknown_references(active.memberships, "referencedComponentId", components)),

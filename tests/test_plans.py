@@ -29,3 +29,8 @@ def test_slot_test_and_columns_reach_the_scan(outputs):
     assert "StringContains(source_file,_Relationship_Snapshot_NO)" in text
     assert "ReadSchema: struct<id:string,active:bigint,sourceId:string" in text
     assert "moduleId" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_scope_ids_are_not_repeated_for_the_edges(outputs):
+    """A scope whose ids are repeated in the plan is broadcast though it is many times larger than it looks."""
+    assert "Generate explode" not in plan(outputs.relations)
