@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 
 from termweave import queries as q
+from termweave.functions.lineage import materialize
+from termweave.operators import hierarchy
 from termweave.operators.hierarchy import ancestors
 from tests import golden
 
@@ -80,3 +82,21 @@ def test_ancestors_in_cycles(spark):
     found = {tuple(r) for r in ancestors(concepts, links).collect()}
     assert found == {("a", "b", 1), ("a", "d", 1), ("a", "c", 2), ("b", "c", 1), ("b", "a", 2), ("b", "d", 2)}
     assert ancestors(concepts, links.limit(0)).count() == 0
+
+
+def test_ancestors_far_up_take_few_rounds(spark, monkeypatch):
+    edges = [(i, i + 1) for i in range(20)] + [(2, 9), (9, 4), (15, 3)]
+    above = {c: {p for k, p in edges if k == c} for c in range(21)}
+    expected = set()
+    for c in above:
+        level, seen, distance = {c}, {c}, 0
+        while level := {p for x in level for p in above[x]} - seen:
+            distance += 1
+            seen |= level
+            expected |= {(str(c), str(p), distance) for p in level}
+    stored = []
+    monkeypatch.setattr(hierarchy, "materialize", lambda df, name: stored.append(name) or materialize(df, name))
+    links = spark.createDataFrame([(str(a), str(b)) for a, b in edges], "child string, parent string")
+    found = [tuple(r) for r in ancestors(spark.createDataFrame([(str(c),) for c in above], "conceptId string"), links).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    assert len(stored) < 10
