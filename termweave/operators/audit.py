@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.lineage import materialize
+from termweave.functions.lineage import as_keys, materialize
 from termweave.operators.hierarchy import is_a_components, is_a_edges
 from termweave.sources.release import Release
 
@@ -42,8 +42,8 @@ def audit_release(release: Release, active: Release, lines: list[DataFrame]) ->
     ``lines`` the full lines per entity: ``slot`` and every column of the files.
     """
     texts = active.descriptions.select("slot", "id", "conceptId").union(active.definitions.select("slot", "id", "conceptId"))
-    components = materialize(release.descriptions.select("id").union(release.definitions.select("id")).distinct(), "components")
-    concepts = materialize(release.concepts.select("id").distinct(), "concepts")
+    components = as_keys(materialize(release.descriptions.select("id").union(release.definitions.select("id")).distinct(), "components"))
+    concepts = as_keys(materialize(release.concepts.select("id").distinct(), "concepts"))
     problems = [
         ("concept", unknown_references(texts, "conceptId", concepts)),
         ("component", unknown_references(active.memberships, "referencedComponentId", components)),

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from termweave.functions import lineage
 from termweave.plans.prepare import denormalize_release, prepare_release
 from termweave.sources.landed import load_landed
 
@@ -34,3 +35,11 @@ def test_slot_test_and_columns_reach_the_scan(outputs):
 def test_scope_ids_are_not_repeated_for_the_edges(outputs):
     """A scope whose ids are repeated in the plan is broadcast though it is many times larger than it looks."""
     assert "Generate explode" not in plan(outputs.relations)
+
+
+def test_large_scopes_are_not_broadcast(spark, data_dir, monkeypatch):
+    """Ids are stored so tightly that the planner takes a scope of millions for a small table."""
+    monkeypatch.setattr(lineage, "BROADCAST_KEYS", 0)
+    prepared = prepare_release(load_landed(spark, os.path.join(data_dir, "sf0.001")))
+    joins = [line for line in plan(denormalize_release(prepared).relations).splitlines() if "Join [" in line and "LeftOuter" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
