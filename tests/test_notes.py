@@ -4,7 +4,7 @@ import os
 import random
 from collections import Counter
 
-from termweave.operators.mentions import find_mentions, wording_index
+from termweave.operators.mentions import _marked, find_mentions, wording_index
 from termweave.plans.notes import code_notes
 
 
@@ -31,6 +31,15 @@ def test_mentions_equal_brute_force(spark):
         assert (r.concepts, r.conceptId) == (len(concepts), min(concepts) if len(concepts) == 1 else None)
 
 
+def test_only_places_of_index_words_are_kept(spark):
+    """Notes hold mostly words that lead to no wording; these are never shuffled."""
+    index = wording_index(spark.createDataFrame([(str(i), [f"ord{i}"]) for i in range(300)], "conceptId string, words array<string>"))
+    words = [f"ord{i}" for i in range(300)] + [f"annet{i}" for i in range(3000)]
+    places = spark.createDataFrame([(1, i, w) for i, w in enumerate(words)], "doc_id long, place int, key string")
+    kept = [r.key for r in _marked(places, "key", index).collect()]
+    assert set(words[:300]) <= set(kept) and len(kept) <= 310
+
+
 def test_notes_are_coded_once_across_stops(spark, tmp_path):
     arrived, root = str(tmp_path / "arrived"), str(tmp_path / "coded")
     index = wording_index(spark.createDataFrame([("1", ["rødt", "hus"]), ("2", ["hus"])], "conceptId string, words array<string>"))
