@@ -5,6 +5,8 @@ import os
 import pytest
 
 from termweave.functions import lineage
+from termweave.operators.audit import audit_release
+from termweave.operators.overlay import active_release
 from termweave.plans.prepare import denormalize_release, prepare_release
 from termweave.sources.landed import load_landed
 
@@ -43,3 +45,12 @@ def test_large_scopes_are_not_broadcast(spark, data_dir, monkeypatch):
     prepared = prepare_release(load_landed(spark, os.path.join(data_dir, "sf0.001")))
     joins = [line for line in plan(denormalize_release(prepared).relations).splitlines() if "Join [" in line and "LeftOuter" in line]
     assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+
+
+def test_large_sets_of_known_ids_are_not_broadcast(spark, data_dir, monkeypatch):
+    """The audit compares references with the ids of all components."""
+    monkeypatch.setattr(lineage, "BROADCAST_KEYS", 0)
+    release = load_landed(spark, os.path.join(data_dir, "sf0.001"))
+    lines = plan(audit_release(release, active_release(release), [])).splitlines()
+    # One for each kind of reference; the overlay's own joins are small here and stay broadcasts.
+    assert sum("SortMergeJoin" in line and "LeftAnti" in line for line in lines) >= 4
