@@ -4,9 +4,10 @@ import os
 
 import pytest
 
+from termweave import catalogue
 from termweave.functions import lineage
 from termweave.operators.audit import audit_release
-from termweave.operators.overlay import active_release
+from termweave.operators.overlay import active_release, overlay
 from termweave.plans.prepare import denormalize_release, prepare_release
 from termweave.sources.landed import load_landed
 
@@ -52,5 +53,13 @@ def test_large_sets_of_known_ids_are_not_broadcast(spark, data_dir, monkeypatch)
     monkeypatch.setattr(lineage, "BROADCAST_KEYS", 0)
     release = load_landed(spark, os.path.join(data_dir, "sf0.001"))
     lines = plan(audit_release(release, active_release(release), [])).splitlines()
-    # One for each kind of reference; the overlay's own joins are small here and stay broadcasts.
-    assert sum("SortMergeJoin" in line and "LeftAnti" in line for line in lines) >= 4
+    # One for each kind of reference; the overlay's own joins, also by sorting, are on the rows' ids.
+    assert sum("SortMergeJoin" in line and "[value#" in line and "LeftAnti" in line for line in lines) >= 4
+
+
+@pytest.mark.parametrize("entity", catalogue.ENTITIES)
+def test_extension_ids_are_not_broadcast(spark, data_dir, entity):
+    """How many ids an extension overrides can't be told from the size of its files."""
+    release = load_landed(spark, os.path.join(data_dir, "sf0.001"))
+    joins = [line for line in plan(overlay(release).table(entity)).splitlines() if "LeftAnti" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
