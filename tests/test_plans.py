@@ -8,6 +8,7 @@ from termweave import catalogue
 from termweave.functions import lineage
 from termweave.operators.audit import audit_release
 from termweave.operators.overlay import active_release, overlay
+from termweave.operators.scope import active_concepts, concept_scope, described_concepts
 from termweave.plans.prepare import denormalize_release, prepare_release
 from termweave.sources.landed import load_landed
 
@@ -63,3 +64,11 @@ def test_extension_ids_are_not_broadcast(spark, data_dir, entity):
     release = load_landed(spark, os.path.join(data_dir, "sf0.001"))
     joins = [line for line in plan(overlay(release).table(entity)).splitlines() if "LeftAnti" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_active_concepts_are_not_broadcast(spark, data_dir):
+    """The scope compares two sets of concepts that both grow with the release."""
+    active = active_release(load_landed(spark, os.path.join(data_dir, "sf0.001")))
+    scope = concept_scope(described_concepts(active.descriptions), active_concepts(active.concepts))
+    joins = [line for line in plan(scope).splitlines() if "LeftSemi" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
