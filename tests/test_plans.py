@@ -6,6 +6,7 @@ import pytest
 
 from termweave import catalogue
 from termweave.functions import lineage
+from termweave.operators import hierarchy
 from termweave.operators.audit import audit_release
 from termweave.operators.overlay import active_release, overlay
 from termweave.operators.scope import active_concepts, concept_scope, described_concepts
@@ -72,3 +73,20 @@ def test_active_concepts_are_not_broadcast(spark, data_dir):
     scope = concept_scope(described_concepts(active.descriptions), active_concepts(active.concepts))
     joins = [line for line in plan(scope).splitlines() if "LeftSemi" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_large_hierarchies_are_not_broadcast(spark, monkeypatch):
+    """The search for ancestors and cycles compares the ends of all edges round after round."""
+    plans = []
+
+    def noted(df, name):
+        plans.append(plan(df))
+        return lineage.materialize(df, name)
+
+    monkeypatch.setattr(lineage, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(hierarchy, "materialize", noted)
+    edges = spark.createDataFrame([("c", "b"), ("b", "a"), ("d", "b")], "child string, parent string")
+    assert hierarchy.is_a_components(edges).count() == 0
+    assert hierarchy.ancestors(edges.selectExpr("child AS conceptId"), edges).count() == 5
+    joins = [line for text in plans for line in text.splitlines() if "Join [" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
