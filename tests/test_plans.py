@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from termweave import catalogue
@@ -90,3 +91,12 @@ def test_large_hierarchies_are_not_broadcast(spark, monkeypatch):
     assert hierarchy.ancestors(edges.selectExpr("child AS conceptId"), edges).count() == 5
     joins = [line for text in plans for line in text.splitlines() if "Join [" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_tables_are_stored_in_small_row_groups(spark):
+    """A task holds a whole row group of what it reads and of what it writes."""
+    table = lineage.materialize(spark.range(0, 6_000_000, 1, 1).selectExpr("xxhash64(id) AS hash"))
+    stored = pq.ParquetFile(table.inputFiles()[0].removeprefix("file://")).metadata
+    sizes = [stored.row_group(at).total_byte_size for at in range(stored.num_row_groups)]
+    assert sum(sizes) > 45_000_000 > max(sizes)
+    lineage.discard(table)
