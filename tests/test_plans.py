@@ -51,6 +51,15 @@ def test_large_scopes_are_not_broadcast(spark, data_dir, monkeypatch):
     assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
 
 
+@pytest.mark.parametrize("name", ["terms", "definitions"])
+def test_texts_and_members_are_not_broadcast(spark, data_dir, monkeypatch, name):
+    """Both grow with the release, also where one package has few of them."""
+    monkeypatch.setattr(lineage, "BROADCAST_KEYS", 0)
+    prepared = prepare_release(load_landed(spark, os.path.join(data_dir, "sf0.001")))
+    joins = [line for line in plan(denormalize_release(prepared).as_dict()[name]).splitlines() if "Join [" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_large_sets_of_known_ids_are_not_broadcast(spark, data_dir, monkeypatch):
     """The audit compares references with the ids of all components."""
     monkeypatch.setattr(lineage, "BROADCAST_KEYS", 0)
